@@ -9,17 +9,19 @@ exact median here is computed from ranks instead:
 1. Count rows per (group, value).  This is an ordinary partial/final
    aggregation, so a group with few distinct values (a discount, a rate)
    collapses to a handful of rows however many rows it has.
-2. Groups that still have more than ``hot_values`` distinct values are split
-   into up to ``slices`` value ranges.  Split points are a deterministic sample
-   of the group's values (chosen by a hash of the value, so a recomputed task
-   picks the same points) and are kept for at most ``max_hot_groups`` of the
-   largest groups, which bounds the broadcast split table.  Every other group
-   has at most ``1 / max_hot_groups`` of all (group, value) pairs.
-3. Row counts per (group, slice) give each slice's offset within its group
-   (a window over at most ``slices + 1`` rows per group).
-4. A running count over each (group, slice), ordered by value, gives every
-   value its rank range; the one or two values covering the middle ranks form
-   the median.  Each window partition is one slice, not one group.
+2. Groups that still have about ``hot_values`` distinct values or more are
+   split into up to ``slices`` value ranges.  Split points are a deterministic
+   sample of the group's values (chosen by a hash of the value, so a recomputed
+   task picks the same points) and are kept for at most ``max_hot_groups`` of
+   the largest groups, which bounds the broadcast split table.  Every other
+   group has at most ``1 / max_hot_groups`` of all (group, value) pairs.
+3. One exchange by (group, slice) feeds a window that gives every value its
+   running count within the slice and the slice's total.  Each window
+   partition is one slice, not one group.
+4. Slice totals give each slice's offset within its group (a window over at
+   most ``slices + 1`` rows per group); only the one or two slices holding the
+   middle ranks are joined back, and the values covering those ranks form the
+   median.
 
 Every step is a built-in aggregation, join or window, so Spark can spill and
 retry all of them.
@@ -77,19 +79,19 @@ def _median_by_group(
         .agg(F.count(F.lit(1)).alias(COPIES))
     )
 
-    # Split points for the largest groups only.
-    sample_every = max(1, hot_values // (2 * slices))
-    sampled = F.when(F.pmod(F.xxhash64(F.col(VALUE)), F.lit(sample_every)) == 0, F.col(VALUE))
+    # Split points for the largest groups only.  One distinct value in
+    # ``sample_every`` is a candidate (by a hash of the value, so recomputation
+    # picks the same ones); a group with at least ``slices`` candidates has
+    # about ``hot_values`` distinct values or more.
+    sample_every = max(1, hot_values // slices)
     samples = F.col("__samples")
     picked = F.least(F.lit(slices), F.size(samples))
     hot = (
-        counted.groupBy(GROUP)
-        .agg(
-            F.count(F.lit(1)).alias("__distinct"),
-            F.sort_array(F.collect_list(sampled)).alias("__samples"),
-        )
-        .where(F.col("__distinct") > hot_values)
-        .orderBy(F.col("__distinct").desc())
+        counted.where(F.pmod(F.xxhash64(F.col(VALUE)), F.lit(sample_every)) == 0)
+        .groupBy(GROUP)
+        .agg(F.count(F.lit(1)).alias("__sampled"), F.sort_array(F.collect_list(VALUE)).alias("__samples"))
+        .where(F.col("__sampled") >= slices)
+        .orderBy(F.col("__sampled").desc())
         .limit(max_hot_groups)
         .select(
             GROUP,
@@ -109,32 +111,47 @@ def _median_by_group(
         .alias("__slice"),
     )
 
-    totals = sliced.groupBy(GROUP, "__slice").agg(F.sum(COPIES).alias("__in_slice"))
+    # One exchange by (group, slice): running counts within each slice and the
+    # slice's total, side by side.
+    slice_window = Window.partitionBy(GROUP, "__slice")
+    ranked = sliced.select(
+        GROUP,
+        "__slice",
+        VALUE,
+        COPIES,
+        F.sum(COPIES).over(slice_window.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__run"),
+        F.sum(COPIES).over(slice_window).alias("__in_slice"),
+    )
+
+    # Offsets of the slices within their group (at most ``slices + 1`` rows per
+    # group), kept only for the one or two slices holding the middle ranks.
+    totals = ranked.groupBy(GROUP, "__slice").agg(F.max("__in_slice").alias("__in_slice"))
     by_slice = Window.partitionBy(GROUP).orderBy("__slice")
     offsets = totals.select(
         GROUP,
         "__slice",
-        (
-            F.sum("__in_slice").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            - F.col("__in_slice")
-        ).alias("__offset"),
+        "__in_slice",
+        (F.sum("__in_slice").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__in_slice")).alias("__offset"),
         F.sum("__in_slice").over(Window.partitionBy(GROUP)).alias("__n"),
     )
-
-    within = Window.partitionBy(GROUP, "__slice").orderBy(VALUE).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    high = F.col("__offset") + F.sum(COPIES).over(within)
-    ranked = sliced.join(offsets, [GROUP, "__slice"]).select(
-        GROUP, VALUE, COPIES, "__n", high.alias("__high")
-    )
-    low = F.col("__high") - F.col(COPIES)
     lower_mid = F.floor((F.col("__n") + 1) / 2)
     upper_mid = F.floor(F.col("__n") / 2) + 1
-    holds_lower = (low < lower_mid) & (lower_mid <= F.col("__high"))
-    holds_upper = (low < upper_mid) & (upper_mid <= F.col("__high"))
+    end = F.col("__offset") + F.col("__in_slice")
+
+    def covers(rank: Column, low: Column, high: Column) -> Column:
+        return (low < rank) & (rank <= high)
+
+    middle = offsets.where(covers(lower_mid, F.col("__offset"), end) | covers(upper_mid, F.col("__offset"), end)).select(
+        GROUP, "__slice", "__offset", "__n"
+    )
+
+    high = F.col("__offset") + F.col("__run")
+    low = high - F.col(COPIES)
+    holds_lower = covers(lower_mid, low, high)
+    holds_upper = covers(upper_mid, low, high)
     return (
-        ranked.where(holds_lower | holds_upper)
+        ranked.join(middle, [GROUP, "__slice"])
+        .where(holds_lower | holds_upper)
         .groupBy(GROUP)
         .agg(
             F.max(F.when(holds_lower, F.col(VALUE))).alias("__m1"),
