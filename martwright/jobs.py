@@ -23,6 +23,8 @@ from martwright.sinks.files import overwrite_parquet
 from martwright.sources.reader import SourceError, SourceRoot, as_root, read_source, read_sources, scan_typed
 from martwright.sources.reader import validate_sources as _validate
 from martwright.sources.schemas import DECLARED
+from martwright.streaming.incremental import MartStore
+from martwright.streaming.stream import merge_files, start_mart_stream
 
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, IntegerType
 
@@ -101,6 +103,56 @@ def approx_suppliers_mart(spark: SparkSession, source: str | SourceRoot, target:
     return publish_table(spark, target.database, "suppliers_approx", folder, names, types)
 
 
+# --- incrementally kept marts -------------------------------------------------------------
+
+
+def _store(target: Target, mart: str, kind: str) -> MartStore:
+    return MartStore(f"{target.root.rstrip('/')}/{mart}_{kind}", target.database, mart)
+
+
+def lineitems_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Merge each file of the order-line table into the stored lineitems mart."""
+    target = _fresh_target(spark, target)
+    return merge_files(spark, as_root(source).path("lineitem"), _store(target, "lineitems", "incremental"))
+
+
+def orders_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Merge each file of the orders table into the stored orders mart."""
+    target = _fresh_target(spark, target)
+    customer, nation = _read(spark, source, "customer", "nation")
+    return merge_files(
+        spark,
+        as_root(source).path("orders"),
+        _store(target, "orders", "incremental"),
+        {"customer": customer, "nation": nation},
+    )
+
+
+def lineitems_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Stream the order-line files into the lineitems mart until all present files are merged."""
+    target = _fresh_target(spark, target)
+    store = _store(target, "lineitems", "stream")
+    query = start_mart_stream(spark, as_root(source).path("lineitem"), store, f"{store.root}/_checkpoint")
+    query.awaitTermination()
+    return spark.table(f"`{target.database}`.`lineitems`")
+
+
+def orders_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Stream the orders files into the orders mart until all present files are merged."""
+    target = _fresh_target(spark, target)
+    customer, nation = _read(spark, source, "customer", "nation")
+    store = _store(target, "orders", "stream")
+    query = start_mart_stream(
+        spark,
+        as_root(source).path("orders"),
+        store,
+        f"{store.root}/_checkpoint",
+        {"customer": customer, "nation": nation},
+    )
+    query.awaitTermination()
+    return spark.table(f"`{target.database}`.`orders`")
+
+
 # --- schema and layout checks ---------------------------------------------------------
 
 VALIDATION_SCHEMA = StructType(

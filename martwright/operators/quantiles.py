@@ -78,6 +78,17 @@ def _median_by_group(
         .groupBy(GROUP, VALUE)
         .agg(F.count(F.lit(1)).alias(COPIES))
     )
+    return _median_from_counts(counted, name, hot_values, slices, max_hot_groups)
+
+
+def _median_from_counts(
+    counted: DataFrame,
+    name: str,
+    hot_values: int,
+    slices: int,
+    max_hot_groups: int,
+) -> DataFrame:
+    """Exact median per ``GROUP`` from one row per (group, value) with its ``COPIES``."""
 
     # Split points for the largest groups only.  One distinct value in
     # ``sample_every`` is a candidate (by a hash of the value, so recomputation
@@ -182,6 +193,28 @@ def exact_median(
     return _expand(medians, keys, [name])
 
 
+def median_from_value_counts(
+    counted: DataFrame,
+    keys: list[str],
+    value: str,
+    copies: str,
+    name: str = "median",
+    hot_values: int = HOT_VALUES,
+    slices: int = SLICES,
+    max_hot_groups: int = MAX_HOT_GROUPS,
+) -> DataFrame:
+    """Exact median per group of ``keys`` from rows (keys, value, copies).
+
+    The input holds how many times each value occurs in a group, one row per
+    (group, value); this is the form an incremental job keeps between runs.
+    """
+    prepared = counted.select(
+        _group_struct(keys).alias(GROUP), F.col(value).cast("double").alias(VALUE), F.col(copies).alias(COPIES)
+    )
+    medians = _median_from_counts(prepared, name, hot_values, slices, max_hot_groups)
+    return _expand(medians, keys, [name])
+
+
 def grouped_with_medians(
     frame: DataFrame,
     keys: list[str],

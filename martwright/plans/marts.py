@@ -84,17 +84,21 @@ def lineitems_mart(lineitem: DataFrame) -> DataFrame:
     return _finish("lineitems", report)
 
 
-def orders_mart(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
-    """Per (month, customer nation, priority): order count, price statistics, status counts.
+ORDER_GROUP = ["o_month", "n_name", "o_orderpriority"]
+
+
+def orders_partials(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Additive partial measures of the orders report, one row per report group.
 
-    Orders are first reduced to one row per (customer, month, priority) with
-    decomposable partial measures.  Only those rows are joined to customers, so a
-    customer who places a large share of all orders costs a few hundred rows in
-    the join, not millions.  Repeated customer rows still multiply every order,
-    as the report defines.
+    Orders are first reduced to one row per (customer, month, priority).  Only
+    those rows are joined to customers, so a customer who places a large share
+    of all orders costs a few hundred rows in the join, not millions.  Repeated
+    customer rows still multiply every order, as the report defines.  Partials
+    of two sets of orders combine by adding counts and sums and taking the
+    least and greatest prices, which is what an incremental merge does.
     """
     status = F.col("o_orderstatus")
-    partial = (
+    per_customer = (
         orders.select(
             "o_custkey",
             order_month(orders).alias("o_month"),
@@ -104,37 +108,64 @@ def orders_mart(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> Da
             status,
         )
         .groupBy("o_custkey", "o_month", "o_orderpriority")
-        .agg(
-            F.count("o_orderkey").alias("__orders"),
-            F.sum(cents(F.col("o_totalprice"))).alias("__cents"),
-            F.count("o_totalprice").alias("__priced"),
-            F.min("o_totalprice").alias("__min"),
-            F.max("o_totalprice").alias("__max"),
-            count_equal(status, "F").alias("__f"),
-            count_equal(status, "O").alias("__o"),
-            count_equal(status, "P").alias("__p"),
-        )
+        .agg(*_order_measures())
     )
     with_nation = lookup_chain(
-        partial,
+        per_customer,
         customer.select("c_custkey", "c_nationkey"),
         ("o_custkey", "c_custkey"),
         nation.select("n_nationkey", "n_name"),
         ("c_nationkey", "n_nationkey"),
     )
-    cent_sum = F.sum("__cents")
-    priced = F.sum("__priced")
-    report = with_nation.groupBy("o_month", "n_name", "o_orderpriority").agg(
-        F.sum("__orders").alias("orders_count"),
-        mean_from_cents(cent_sum, priced).alias("avg_order_price"),
-        sum_from_cents(cent_sum).alias("sum_order_price"),
-        F.min("__min").alias("min_order_price"),
-        F.max("__max").alias("max_order_price"),
-        F.sum("__f").alias("f_order_status"),
-        F.sum("__o").alias("o_order_status"),
-        F.sum("__p").alias("p_order_status"),
+    return with_nation.groupBy(*ORDER_GROUP).agg(*combine_order_partials())
+
+
+def _order_measures() -> list[Column]:
+    status = F.col("o_orderstatus")
+    return [
+        F.count("o_orderkey").alias("orders"),
+        F.sum(cents(F.col("o_totalprice"))).alias("price_cents"),
+        F.count("o_totalprice").alias("priced"),
+        F.min("o_totalprice").alias("min_price"),
+        F.max("o_totalprice").alias("max_price"),
+        count_equal(status, "F").alias("status_f"),
+        count_equal(status, "O").alias("status_o"),
+        count_equal(status, "P").alias("status_p"),
+    ]
+
+
+def combine_order_partials() -> list[Column]:
+    """Aggregates that merge rows of order partials into one."""
+    return [
+        F.sum("orders").alias("orders"),
+        F.sum("price_cents").alias("price_cents"),
+        F.sum("priced").alias("priced"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("status_f").alias("status_f"),
+        F.sum("status_o").alias("status_o"),
+        F.sum("status_p").alias("status_p"),
+    ]
+
+
+def orders_from_partials(partials: DataFrame) -> DataFrame:
+    """The orders report's columns from its partial measures (unsorted)."""
+    return partials.select(
+        *ORDER_GROUP,
+        F.col("orders").alias("orders_count"),
+        mean_from_cents(F.col("price_cents"), F.col("priced")).alias("avg_order_price"),
+        sum_from_cents(F.col("price_cents")).alias("sum_order_price"),
+        F.col("min_price").alias("min_order_price"),
+        F.col("max_price").alias("max_order_price"),
+        F.col("status_f").alias("f_order_status"),
+        F.col("status_o").alias("o_order_status"),
+        F.col("status_p").alias("p_order_status"),
     )
-    return _finish("orders", report)
+
+
+def orders_mart(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Per (month, customer nation, priority): order count, price statistics, status counts."""
+    return _finish("orders", orders_from_partials(orders_partials(orders, customer, nation)))
 
 
 def customers_mart(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:

@@ -116,14 +116,23 @@ def read_source(
     """
     if table not in DECLARED:
         raise SourceError(f"unknown source table {table!r}")
+    return typed_frame(spark.read.parquet(as_root(root).path(table)), table, columns)
+
+
+def typed_frame(frame: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Check and type ``columns`` of a DataFrame holding rows of source ``table``."""
     columns = list(REQUIRED_COLUMNS[table] if columns is None else columns)
-    frame = spark.read.parquet(as_root(root).path(table))
     problems = check_columns(table, frame.schema, columns)
     if problems:
         raise SourceError("; ".join(problems))
     return frame.select(*[_typed_column(table, _find(frame.schema, c), c) for c in columns])
 
 
+def declared_schema(table: str) -> StructType:
+    """The declared layout of ``table`` as a schema (dates as strings), for streams."""
+    return StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type, _ in DECLARED[table]))
+
+
 def read_sources(
     spark: SparkSession, root: str | SourceRoot, tables: list[str]
 ) -> dict[str, DataFrame]:
