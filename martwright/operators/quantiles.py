@@ -117,6 +117,7 @@ def _median_from_counts(
         GROUP,
         VALUE,
         COPIES,
+        F.col("__splits").isNotNull().alias("__hot"),
         F.when(F.col("__splits").isNull(), F.lit(0))
         .otherwise(F.size(F.filter("__splits", lambda s: s <= F.col(VALUE))))
         .alias("__slice"),
@@ -128,48 +129,66 @@ def _median_from_counts(
     ranked = sliced.select(
         GROUP,
         "__slice",
+        "__hot",
         VALUE,
         COPIES,
-        F.sum(COPIES).over(slice_window.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__run"),
+        F.sum(COPIES)
+        .over(slice_window.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("__run"),
         F.sum(COPIES).over(slice_window).alias("__in_slice"),
     )
 
-    # Offsets of the slices within their group (at most ``slices + 1`` rows per
+    def covers(rank: Column, low: Column, high: Column) -> Column:
+        return (low < rank) & (rank <= high)
+
+    def pick(rows: DataFrame) -> DataFrame:
+        """Median per group from rows carrying their group size and rank offset."""
+        lower_mid = F.floor((F.col("__n") + 1) / 2)
+        upper_mid = F.floor(F.col("__n") / 2) + 1
+        high = F.col("__offset") + F.col("__run")
+        low = high - F.col(COPIES)
+        holds_lower = covers(lower_mid, low, high)
+        holds_upper = covers(upper_mid, low, high)
+        return (
+            rows.where(holds_lower | holds_upper)
+            .groupBy(GROUP)
+            .agg(
+                F.max(F.when(holds_lower, F.col(VALUE))).alias("__m1"),
+                F.max(F.when(holds_upper, F.col(VALUE))).alias("__m2"),
+            )
+            .select(GROUP, ((F.col("__m1") + F.col("__m2")) / 2).alias(name))
+        )
+
+    # A group that was not split is one slice at offset 0: pick its median directly.
+    whole = pick(
+        ranked.where(~F.col("__hot")).select(
+            GROUP, VALUE, COPIES, "__run", F.lit(0).cast("long").alias("__offset"), F.col("__in_slice").alias("__n")
+        )
+    )
+
+    # Split groups: offsets of their slices (at most ``slices + 1`` rows per
     # group), kept only for the one or two slices holding the middle ranks.
-    totals = ranked.groupBy(GROUP, "__slice").agg(F.max("__in_slice").alias("__in_slice"))
+    split = ranked.where(F.col("__hot"))
+    totals = split.groupBy(GROUP, "__slice").agg(F.max("__in_slice").alias("__in_slice"))
     by_slice = Window.partitionBy(GROUP).orderBy("__slice")
     offsets = totals.select(
         GROUP,
         "__slice",
         "__in_slice",
-        (F.sum("__in_slice").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("__in_slice")).alias("__offset"),
+        (
+            F.sum("__in_slice").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            - F.col("__in_slice")
+        ).alias("__offset"),
         F.sum("__in_slice").over(Window.partitionBy(GROUP)).alias("__n"),
     )
     lower_mid = F.floor((F.col("__n") + 1) / 2)
     upper_mid = F.floor(F.col("__n") / 2) + 1
-    end = F.col("__offset") + F.col("__in_slice")
-
-    def covers(rank: Column, low: Column, high: Column) -> Column:
-        return (low < rank) & (rank <= high)
-
-    middle = offsets.where(covers(lower_mid, F.col("__offset"), end) | covers(upper_mid, F.col("__offset"), end)).select(
+    start, end = F.col("__offset"), F.col("__offset") + F.col("__in_slice")
+    middle = offsets.where(covers(lower_mid, start, end) | covers(upper_mid, start, end)).select(
         GROUP, "__slice", "__offset", "__n"
     )
-
-    high = F.col("__offset") + F.col("__run")
-    low = high - F.col(COPIES)
-    holds_lower = covers(lower_mid, low, high)
-    holds_upper = covers(upper_mid, low, high)
-    return (
-        ranked.join(middle, [GROUP, "__slice"])
-        .where(holds_lower | holds_upper)
-        .groupBy(GROUP)
-        .agg(
-            F.max(F.when(holds_lower, F.col(VALUE))).alias("__m1"),
-            F.max(F.when(holds_upper, F.col(VALUE))).alias("__m2"),
-        )
-        .select(GROUP, ((F.col("__m1") + F.col("__m2")) / 2).alias(name))
-    )
+    parts = pick(split.join(middle, [GROUP, "__slice"]).select(GROUP, VALUE, COPIES, "__run", "__offset", "__n"))
+    return whole.unionByName(parts)
 
 
 def exact_median(
