@@ -73,7 +73,7 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
 
 def table_property(spark: SparkSession, database: str, table: str, key: str) -> str | None:
     """A table property of a published table, or None when table or key is absent."""
-    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(table, database):
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(f"{database}.{table}"):
         return None
     rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
     for row in rows:
