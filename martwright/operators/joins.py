@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that a lookup broadcasts.  Nations and regions are
-# a few dozen rows; at 100,000 rows of a few narrow columns a broadcast copy
-# stays well under the default 10 MB broadcast threshold.
-BROADCAST_ROW_LIMIT = 100_000
+# a few dozen rows; 10,000 rows of a few narrow columns is a broadcast copy of
+# well under a megabyte.
+BROADCAST_ROW_LIMIT = 10_000
 
 
 def is_small(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``frame`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows per partition, so the check stays cheap
-    even when the answer is no.
+    ``take`` scans one partition first and widens only while rows are missing,
+    so on a large table the check reads about ``max_rows + 1`` rows, not the
+    table; at most that many narrow rows reach the driver.
     """
-    return frame.limit(max_rows + 1).count() <= max_rows
+    return len(frame.take(max_rows + 1)) <= max_rows
 
 
 def lookup(
