@@ -252,8 +252,28 @@ def grouped_with_medians(
     """
     keyed = frame.withColumn(GROUP, _group_struct(keys))
     stats = keyed.groupBy(GROUP).agg(*measures)
-    for name, value in medians.items():
+    if len(medians) == 1:
+        (name, value), = medians.items()
         median = _median_by_group(keyed, value, name, hot_values, slices, max_hot_groups)
+    elif medians:
+        # Several medians share one pipeline: each row is stacked once per
+        # measure and the measure's name joins the group key, so the input is
+        # read once and every (group, measure) is ranked on its own.
+        stacked = keyed.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.struct(F.col(GROUP).alias("g"), F.lit(n).alias("m")).alias(GROUP), v.alias("v"))
+                        for n, v in medians.items()
+                    ]
+                )
+            ).alias("__stacked")
+        ).select(F.col("__stacked." + GROUP).alias(GROUP), F.col("__stacked.v").alias("__input"))
+        per_measure = _median_by_group(stacked, F.col("__input"), "__median", hot_values, slices, max_hot_groups)
+        median = per_measure.groupBy(F.col(f"{GROUP}.g").alias(GROUP)).agg(
+            *[F.max(F.when(F.col(f"{GROUP}.m") == n, F.col("__median"))).alias(n) for n in medians]
+        )
+    if medians:
         stats = stats.join(median, GROUP, "left")
     return _expand(stats, keys, output)
 
