@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from martwright.plans import approx, audits, lookups, marts, ordering, statistics
 from martwright.plans.layouts import LAYOUTS, layout_rows
@@ -26,8 +27,6 @@ from martwright.sources.schemas import DECLARED
 from martwright.streaming.incremental import MartStore
 from martwright.streaming.stream import merge_files, start_mart_stream
 
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, IntegerType
-
 
 def _fresh_target(spark: SparkSession, target: Target | None) -> Target:
     if target is not None:
@@ -203,14 +202,17 @@ def project_lineitem_columns(spark, source):
     return statistics.project_lineitem_columns(*_read(spark, source, "lineitem"))
 
 
+LINE_DATES = ["l_orderkey", "l_linenumber", "l_shipdate", "l_receiptdate"]
+
+
 def parse_lineitem_dates(spark, source):
     """Ship and receipt dates of every line, NULL where not a real date."""
-    return statistics.parse_lineitem_dates(read_source(spark, source, "lineitem", ["l_orderkey", "l_linenumber", "l_shipdate", "l_receiptdate"]))
+    return statistics.parse_lineitem_dates(read_source(spark, source, "lineitem", LINE_DATES))
 
 
 def line_delivery_days(spark, source):
     """Signed days from ship to receipt per order line."""
-    return statistics.line_delivery_days(read_source(spark, source, "lineitem", ["l_orderkey", "l_linenumber", "l_shipdate", "l_receiptdate"]))
+    return statistics.line_delivery_days(read_source(spark, source, "lineitem", LINE_DATES))
 
 
 def orders_with_month(spark, source):
@@ -416,6 +418,13 @@ def unparseable_date_audit(spark, source):
     return audits.unparseable_date_audit(tables, lambda t: f"{root.prefix}{t}")
 
 
+def line_offer_audit(spark, source):
+    """Order lines whose (part, supplier) pair is not among the part offers."""
+    lineitem = read_source(spark, source, "lineitem", ["l_partkey", "l_suppkey"])
+    partsupp = read_source(spark, source, "partsupp", ["ps_partkey", "ps_suppkey"])
+    return audits.line_offer_audit(lineitem, partsupp)
+
+
 def quarantine_bad_lines(spark, source, folder: str | None = None) -> DataFrame:
     """Write clean order lines and quarantined ones to separate tables; return the quarantine."""
     folder = folder or scratch_folder(spark, "lineitem_quality")

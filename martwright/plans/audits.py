@@ -161,3 +161,26 @@ def split_bad_lines(lineitem: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = marked.where(F.col("reason").isNull()).drop("reason")
     quarantined = marked.where(F.col("reason").isNotNull())
     return clean, quarantined
+
+
+def line_offer_audit(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
+    """How many order lines name a (part, supplier) pair that is not an offer.
+
+    Lines are reduced to one row per pair with a count before the join, so a
+    part or supplier that appears on a large share of the lines costs one row
+    per pair.  Returns one row: all lines, lines without an offer, and the
+    number of distinct pairs without an offer.
+    """
+    pairs = lineitem.groupBy("l_partkey", "l_suppkey").agg(F.count(F.lit(1)).alias("__rows"))
+    offers = partsupp.select(F.col("ps_partkey"), F.col("ps_suppkey")).distinct()
+    matched = pairs.join(
+        offers,
+        (F.col("l_partkey") == F.col("ps_partkey")) & (F.col("l_suppkey") == F.col("ps_suppkey")),
+        "left",
+    )
+    missing = F.col("ps_partkey").isNull()
+    return matched.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("line_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("__rows"))), F.lit(0)).alias("unmatched_rows"),
+        F.count_if(missing).alias("unmatched_pairs"),
+    )

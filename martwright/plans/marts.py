@@ -97,7 +97,6 @@ def orders_partials(orders: DataFrame, customer: DataFrame, nation: DataFrame) -
     of two sets of orders combine by adding counts and sums and taking the
     least and greatest prices, which is what an incremental merge does.
     """
-    status = F.col("o_orderstatus")
     per_customer = (
         orders.select(
             "o_custkey",
@@ -105,7 +104,7 @@ def orders_partials(orders: DataFrame, customer: DataFrame, nation: DataFrame) -
             "o_orderpriority",
             "o_orderkey",
             "o_totalprice",
-            status,
+            "o_orderstatus",
         )
         .groupBy("o_custkey", "o_month", "o_orderpriority")
         .agg(*_order_measures())

@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import parse_date_text
 from martwright.functions.measures import (
     cents,
     count_equal,
     equals_flag,
     exact_mean,
     exact_sum,
-    mean_from_cents,
     sum_from_cents,
 )
 from martwright.operators.joins import lookup

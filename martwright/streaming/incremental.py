@@ -78,8 +78,16 @@ class MartStore:
     def merged(self, spark: SparkSession, batch: str) -> bool:
         return self.log(spark).where(F.col("batch") == batch).limit(1).count() > 0
 
-    def record(self, spark: SparkSession, version: int, batch: str) -> None:
-        spark.createDataFrame([(version, batch)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+    def merged_batches(self, spark: SparkSession, candidates: list[str]) -> set[str]:
+        """Which of ``candidates`` (batch names, such as file paths) are in the log."""
+        wanted = spark.createDataFrame([(c,) for c in candidates], "batch string")
+        return {r["batch"] for r in self.log(spark).join(wanted, "batch", "left_semi").select("batch").collect()}
+
+    def record(self, spark: SparkSession, version: int, batches: str | list[str]) -> None:
+        """Log that ``version`` merged ``batches``; one small append after the data is written."""
+        names = [batches] if isinstance(batches, str) else list(batches)
+        rows = [(version, name) for name in names]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def publish(self, spark: SparkSession, version: int) -> DataFrame:
         names, types = LAYOUTS[self.mart]
@@ -90,20 +98,29 @@ class MartStore:
         return None if version is None else spark.read.parquet(self.version_path(version, "report"))
 
 
+def _already_merged(spark: SparkSession, store: MartStore, batch_id: str | list[str]) -> bool:
+    names = [batch_id] if isinstance(batch_id, str) else list(batch_id)
+    return bool(names) and store.merged_batches(spark, names) == set(names)
+
+
 # --- orders ---------------------------------------------------------------------------------
 
 
 def merge_orders_batch(
     spark: SparkSession,
     store: MartStore,
-    batch_id: str,
+    batch_id: str | list[str],
     orders: DataFrame,
     customer: DataFrame,
     nation: DataFrame,
 ) -> DataFrame:
-    """Merge one batch of order rows into the stored orders mart and republish it."""
+    """Merge one batch of order rows into the stored orders mart and republish it.
+
+    ``batch_id`` names the batch (or the files it consists of) in the merge log;
+    a batch already logged is not merged again.
+    """
     current = store.latest(spark)
-    if store.merged(spark, batch_id):
+    if _already_merged(spark, store, batch_id):
         return store.publish(spark, current)
     fresh = _keyed(orders_partials(orders, customer, nation), ORDER_GROUP)
     touched = fresh.select(KEY)
@@ -188,7 +205,9 @@ def _lines_report(partials: DataFrame, discounts: DataFrame) -> DataFrame:
     return joined.select(*LAYOUTS["lineitems"][0])
 
 
-def merge_lineitems_batch(spark: SparkSession, store: MartStore, batch_id: str, lineitem: DataFrame) -> DataFrame:
+def merge_lineitems_batch(
+    spark: SparkSession, store: MartStore, batch_id: str | list[str], lineitem: DataFrame
+) -> DataFrame:
     """Merge one batch of order lines into the stored lineitems mart and republish it.
 
     Only orders present in the batch are recomputed: their partial measures and
@@ -196,7 +215,7 @@ def merge_lineitems_batch(spark: SparkSession, store: MartStore, batch_id: str,
     the old ones.  Other rows are carried over unchanged.
     """
     current = store.latest(spark)
-    if store.merged(spark, batch_id):
+    if _already_merged(spark, store, batch_id):
         return store.publish(spark, current)
     fresh = _keyed(_line_partials(lineitem), ["l_orderkey"])
     fresh_discounts = _keyed(_discount_counts(lineitem), ["l_orderkey"])

@@ -24,7 +24,7 @@ STREAMED_TABLE = {"orders": "orders", "lineitems": "lineitem"}
 
 def _merger(
     spark: SparkSession, store: MartStore, lookups: dict[str, DataFrame]
-) -> Callable[[str, DataFrame], DataFrame]:
+) -> Callable[[str | list[str], DataFrame], DataFrame]:
     if store.mart == "orders":
         return lambda batch_id, rows: merge_orders_batch(
             spark, store, batch_id, typed_frame(rows, "orders"), lookups["customer"], lookups["nation"]
@@ -79,15 +79,19 @@ def start_mart_stream(
 
 def merge_files(
     spark: SparkSession, source_path: str, store: MartStore, lookups: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    """Merge every file of the table at ``source_path`` as its own batch, in name order.
+) -> DataFrame | None:
+    """Merge the files of the table at ``source_path`` that the store has not merged yet.
 
-    A file already in the store's merge log is skipped, so rerunning after new
-    files arrive (or after a failure) merges only what is missing.  Returns the
-    published mart.
+    All new files form one batch and are logged by name, so rerunning after more
+    files arrive (or after a failure) merges only what is missing, and a rerun
+    with nothing new changes nothing.  Returns the published mart (None when the
+    store is empty and the table has no files).
     """
     merge = _merger(spark, store, lookups or {})
-    published = None
-    for path in sorted(spark.read.parquet(source_path).inputFiles()):
-        published = merge(path, spark.read.parquet(path))
-    return published
+    files = sorted(spark.read.parquet(source_path).inputFiles())
+    done = store.merged_batches(spark, files) if files else set()
+    new = [f for f in files if f not in done]
+    if new:
+        return merge(new, spark.read.parquet(*new))
+    latest = store.latest(spark)
+    return None if latest is None else store.publish(spark, latest)

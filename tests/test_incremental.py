@@ -31,10 +31,24 @@ def test_lineitems_merge_equals_batch_and_is_idempotent(spark, scratch, sample):
     published = merge_files(spark, lines, store)
     expected = marts.lineitems_mart(read_sources(spark, sample, ["lineitem"])["lineitem"])
     assert_same_rows(published.collect(), expected.collect())
-    versions = store.latest(spark)
-    assert versions == len(spark.read.parquet(lines).inputFiles())
+    assert store.latest(spark) == 1
     merge_files(spark, lines, store)
-    assert store.latest(spark) == versions
+    assert store.latest(spark) == 1
+    assert_same_rows(spark.table(f"{store.database}.lineitems").collect(), expected.collect())
+
+
+def test_lineitems_merges_batch_by_batch(spark, scratch, sample):
+    lines = read_sources(spark, sample, ["lineitem"])["lineitem"]
+    year = F.substring("l_shipdate", 1, 4)
+    batches = [lines.where(year < "2020"), lines.where(year >= "2020"), lines.where(year.isNull())]
+    store = MartStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems")
+    from martwright.streaming import merge_lineitems_batch
+
+    for number, batch in enumerate(batches):
+        merge_lineitems_batch(spark, store, f"batch-{number}", batch)
+    merge_lineitems_batch(spark, store, "batch-1", batches[1])
+    assert store.latest(spark) == 3
+    expected = marts.lineitems_mart(lines)
     assert_same_rows(spark.table(f"{store.database}.lineitems").collect(), expected.collect())
 
 
