@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martwright.plans.layouts import LAYOUTS, MART_NAMES
 from martwright.plans.marts import MART_INPUTS, build_mart
-from martwright.sinks.catalog import drop_table, publish_table, source_fingerprint, table_property
+from martwright.sinks.catalog import drop_table, publish_table, source_fingerprints, table_property
 from martwright.sinks.files import overwrite_parquet
 from martwright.sources.reader import SourceRoot, as_root, read_sources
 
@@ -94,9 +94,7 @@ def refresh_marts(
     marts = list(MART_NAMES if marts is None else marts)
     needed = sorted({t for m in marts for t in MART_INPUTS[m]})
     tables = read_sources(spark, source, needed)
-    fingerprints = {
-        m: source_fingerprint(spark, [source.path(t) for t in MART_INPUTS[m]]) for m in marts
-    }
+    fingerprints = source_fingerprints(spark, {m: [source.path(t) for t in MART_INPUTS[m]] for m in marts})
     return refresh_from_tables(spark, tables, target, marts, resume, fingerprints, parallelism=parallelism)
 
 

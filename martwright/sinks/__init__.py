@@ -1,6 +1,19 @@
 """Writing reports to storage and publishing them as SQL tables."""
 
-from martwright.sinks.catalog import PublishError, publish_table, source_fingerprint, table_property
+from martwright.sinks.catalog import (
+    PublishError,
+    publish_table,
+    source_fingerprint,
+    source_fingerprints,
+    table_property,
+)
 from martwright.sinks.files import overwrite_parquet
 
-__all__ = ["PublishError", "overwrite_parquet", "publish_table", "source_fingerprint", "table_property"]
+__all__ = [
+    "PublishError",
+    "overwrite_parquet",
+    "publish_table",
+    "source_fingerprint",
+    "source_fingerprints",
+    "table_property",
+]

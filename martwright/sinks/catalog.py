@@ -82,22 +82,33 @@ def table_property(spark: SparkSession, database: str, table: str, key: str) ->
     return None
 
 
-def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths``: their names, sizes and change times.
+def source_fingerprints(spark: SparkSession, groups: dict[str, list[str]]) -> dict[str, str]:
+    """A digest per entry of ``groups`` (name -> table paths) of the files under those paths.
 
-    Only the file listing is read (the binary-file source prunes the content
-    column), so this costs a directory listing, not a scan.
+    The digest covers file names, sizes and change times.  All paths are listed
+    in one job of the binary-file source with its content column pruned, so
+    this costs a directory listing, not a scan; only the listing reaches the
+    driver.
     """
-    digest = hashlib.sha256()
-    for path in sorted(paths):
-        listing = (
-            spark.read.format("binaryFile")
-            .load(path)
-            .select("path", "length", "modificationTime")
-            .orderBy("path")
-            .collect()
-        )
-        digest.update(path.encode())
-        for row in listing:
-            digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
-    return digest.hexdigest()
+    paths = sorted({p for members in groups.values() for p in members})
+    if not paths:
+        return {name: hashlib.sha256().hexdigest() for name in groups}
+    listing = (
+        spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
+    )
+    digests = {}
+    for name, members in groups.items():
+        digest = hashlib.sha256()
+        for path in sorted(members):
+            digest.update(path.encode())
+            stem = path.rstrip("/").split("://")[-1]
+            rows = sorted(r for r in listing if r["path"].split("://")[-1].startswith(stem))
+            for row in rows:
+                digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
+        digests[name] = digest.hexdigest()
+    return digests
+
+
+def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: their names, sizes and change times."""
+    return source_fingerprints(spark, {"all": paths})["all"]
