@@ -4,15 +4,18 @@ A file source reads newly arrived Parquet files of a source table under the
 table's declared columns.  Each micro-batch is merged into the mart's store
 with ``foreachBatch``; the stream's checkpoint records which files belong to
 which batch, and the store's merge log records which batches were merged, so
-a batch replayed after a restart is counted once.  Nothing is dropped for
+a batch replayed after a restart is counted once.  Batches are logged by the
+names of their files.  Nothing is dropped for
 arriving late: the merge adds each row to its own group whatever its date.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.reader import declared_schema, typed_frame
@@ -34,6 +37,12 @@ def _merger(
     raise ValueError(f"mart {store.mart!r} is not kept incrementally")
 
 
+def file_key(path: str) -> str:
+    """One spelling per file (``file:/x`` and ``file:///x`` name the same file)."""
+    parts = urlparse(path)
+    return f"{parts.scheme}://{parts.netloc}{parts.path}" if parts.scheme else parts.path
+
+
 def _stream_location(spark: SparkSession, source_path: str) -> tuple[str, str | None]:
     """A file source watches a folder.  A table stored as one file is watched
     through its parent folder, filtered to that file's name."""
@@ -67,10 +76,19 @@ def start_mart_stream(
     reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    rows = reader.parquet(folder)
+    rows = reader.parquet(folder).withColumn("__file", F.col("_metadata.file_path"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge(f"stream-{batch_id}", batch)
+        # A batch is logged by the files it holds (at most ``files_per_batch``),
+        # so a file merged once, by a stream or by ``merge_files``, is never
+        # merged again, even if the stream's checkpoint is lost; rows of files
+        # merged before are dropped from the batch.
+        raw = [r["__file"] for r in batch.select("__file").distinct().collect()]
+        done = store.merged_batches(spark, [file_key(f) for f in raw]) if raw else set()
+        new = [f for f in raw if file_key(f) not in done]
+        if new:
+            rows = batch.where(F.col("__file").isin(new)).drop("__file")
+            merge(sorted(file_key(f) for f in new), rows)
 
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -88,7 +106,7 @@ def merge_files(
     store is empty and the table has no files).
     """
     merge = _merger(spark, store, lookups or {})
-    files = sorted(spark.read.parquet(source_path).inputFiles())
+    files = sorted(file_key(f) for f in spark.read.parquet(source_path).inputFiles())
     done = store.merged_batches(spark, files) if files else set()
     new = [f for f in files if f not in done]
     if new:

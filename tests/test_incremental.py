@@ -65,9 +65,10 @@ def test_orders_stream_equals_batch_and_restarts(spark, scratch, sample):
     version = store.latest(spark)
     start_mart_stream(spark, orders, store, f"{scratch}/checkpoint", lookups).awaitTermination()
     assert store.latest(spark) == version
-    # A replayed batch (same id) is skipped by the merge log.
-    from martwright.streaming import merge_orders_batch
-
-    merge_orders_batch(spark, store, "stream-0", tables["orders"], tables["customer"], tables["nation"])
+    # Files already merged by the stream are skipped by a file merge, and a
+    # stream restarted without its checkpoint merges nothing twice.
+    merge_files(spark, orders, store, lookups)
+    assert store.latest(spark) == version
+    start_mart_stream(spark, orders, store, f"{scratch}/other_checkpoint", lookups).awaitTermination()
     assert store.latest(spark) == version
     assert_same_rows(spark.table(f"{store.database}.orders").collect(), expected.collect())
