@@ -53,35 +53,65 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _stacked_keys(tables: dict[str, DataFrame], columns_of: dict[str, list[tuple[int, str]]], name: str) -> DataFrame:
+    """One (relation, key) row per table row and relation, each table scanned once."""
+    frames = []
+    for table, columns in columns_of.items():
+        pairs = [F.struct(F.lit(rel).alias("rel"), F.col(col).cast("long").alias(name)) for rel, col in columns]
+        frames.append(tables[table].select(F.explode(F.array(*pairs)).alias("__pair")).select("__pair.*"))
+    return _union(frames)
+
+
 def orphan_key_audit(tables: dict[str, DataFrame], table_name=lambda t: t) -> DataFrame:
     """Per relation: child rows, rows with a NULL key, rows whose key has no parent.
 
     ``tables`` maps table names to DataFrames holding at least the key columns;
-    ``table_name`` turns a table name into the name reported.
+    ``table_name`` turns a table name into the name reported.  Every table is
+    scanned once, its key columns stacked as (relation, key) rows; child keys
+    are counted per distinct key before the single join with the parent keys.
     """
-    results = []
-    for child, child_col, parent, parent_col in RELATIONS:
-        keys = tables[child].groupBy(F.col(child_col).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
-        parents = tables[parent].select(F.col(parent_col).alias("__parent")).distinct()
-        joined = keys.join(parents, F.col("__key") == F.col("__parent"), "left")
-        rows = F.col("__rows")
-        results.append(
-            joined.agg(
-                F.coalesce(F.sum(rows), F.lit(0)).alias("child_rows"),
-                F.coalesce(F.sum(F.when(F.col("__key").isNull(), rows)), F.lit(0)).alias("null_rows"),
-                F.coalesce(
-                    F.sum(F.when(F.col("__key").isNotNull() & F.col("__parent").isNull(), rows)), F.lit(0)
-                ).alias("orphan_rows"),
-            ).select(
-                F.lit(table_name(child)).alias("child_table"),
-                F.lit(child_col).alias("child_column"),
-                F.lit(table_name(parent)).alias("parent_table"),
-                "child_rows",
-                "null_rows",
-                "orphan_rows",
-            )
+    children: dict[str, list[tuple[int, str]]] = {}
+    parents: dict[str, list[tuple[int, str]]] = {}
+    for rel, (child, child_col, parent, parent_col) in enumerate(RELATIONS):
+        children.setdefault(child, []).append((rel, child_col))
+        parents.setdefault(parent, []).append((rel, parent_col))
+    child_keys = (
+        _stacked_keys(tables, children, "key").groupBy("rel", "key").agg(F.count(F.lit(1)).alias("__rows"))
+    )
+    parent_keys = (
+        _stacked_keys(tables, parents, "parent_key")
+        .where(F.col("parent_key").isNotNull())
+        .distinct()
+        .withColumnRenamed("rel", "parent_rel")
+    )
+    joined = child_keys.join(
+        parent_keys, (F.col("rel") == F.col("parent_rel")) & (F.col("key") == F.col("parent_key")), "left"
+    )
+    rows = F.col("__rows")
+    counts = joined.groupBy("rel").agg(
+        F.sum(rows).alias("child_rows"),
+        F.sum(F.when(F.col("key").isNull(), rows).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(F.col("key").isNotNull() & F.col("parent_key").isNull(), rows).otherwise(0)).alias("orphan_rows"),
+    )
+    # One row per relation, also for an empty child table.
+    relation = F.col("__relation")
+    listed = child_keys.sparkSession.range(len(RELATIONS)).select(F.col("id").cast("int").alias("__relation"))
+    names = [
+        F.element_at(F.array(*[F.lit(value) for value in column]), relation + 1)
+        for column in zip(*[(table_name(c), cc, table_name(p)) for c, cc, p, _ in RELATIONS])
+    ]
+    return (
+        listed.join(F.broadcast(counts), relation == F.col("rel"), "left")
+        .orderBy(relation)
+        .select(
+            names[0].alias("child_table"),
+            names[1].alias("child_column"),
+            names[2].alias("parent_table"),
+            F.coalesce(F.col("child_rows"), F.lit(0)).cast("long").alias("child_rows"),
+            F.coalesce(F.col("null_rows"), F.lit(0)).cast("long").alias("null_rows"),
+            F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
         )
-    return _union(results)
+    )
 
 
 def duplicate_key_audit(tables: dict[str, DataFrame], table_name=lambda t: t) -> DataFrame:
