@@ -15,7 +15,8 @@ store's root, then appends ``(version, batch)`` to the store's merge log, then
 republishes the mart's table over the new report.  A merge that stops midway
 leaves an unlogged version that the next merge overwrites; a batch already in
 the log is skipped, so merging it again changes nothing.  The root must be on
-storage every executor and a restarted driver can reach.
+storage every executor and a restarted driver can reach, and one store takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -75,9 +76,6 @@ class MartStore:
         row = self.log(spark).agg(F.max("version").alias("v")).collect()[0]
         return row["v"]
 
-    def merged(self, spark: SparkSession, batch: str) -> bool:
-        return self.log(spark).where(F.col("batch") == batch).limit(1).count() > 0
-
     def merged_batches(self, spark: SparkSession, candidates: list[str]) -> set[str]:
         """Which of ``candidates`` (batch names, such as file paths) are in the log."""
         wanted = spark.createDataFrame([(c,) for c in candidates], "batch string")
