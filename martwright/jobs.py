@@ -42,24 +42,34 @@ def _read(spark, source, *tables):
 # --- the five marts: build, store, publish, read back through the catalog -------------
 
 
-def _mart_job(mart: str):
-    def job(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
-        tables = read_sources(spark, source, marts.MART_INPUTS[mart])
-        return publish_mart(spark, mart, marts.build_mart(mart, tables), _fresh_target(spark, target))
-
-    job.__name__ = f"{mart}_mart"
-    job.__doc__ = (
-        f"Build the {mart} mart, overwrite ``<target>/{mart}_report`` and publish table "
-        f"``{mart}`` over it; returns the published table."
-    )
-    return job
+def _publish(spark: SparkSession, mart: str, source: str | SourceRoot, target: Target | None) -> DataFrame:
+    tables = read_sources(spark, source, marts.MART_INPUTS[mart])
+    return publish_mart(spark, mart, marts.build_mart(mart, tables), _fresh_target(spark, target))
+
+
+def lineitems_mart(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Build the per-order line report, store it as ``lineitems_report`` and publish ``lineitems``."""
+    return _publish(spark, "lineitems", source, target)
+
+
+def orders_mart(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Build the monthly orders report, store it as ``orders_report`` and publish ``orders``."""
+    return _publish(spark, "orders", source, target)
+
+
+def customers_mart(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Build the customer report, store it as ``customers_report`` and publish ``customers``."""
+    return _publish(spark, "customers", source, target)
+
+
+def suppliers_mart(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Build the supplier report, store it as ``suppliers_report`` and publish ``suppliers``."""
+    return _publish(spark, "suppliers", source, target)
 
 
-lineitems_mart = _mart_job("lineitems")
-orders_mart = _mart_job("orders")
-customers_mart = _mart_job("customers")
-suppliers_mart = _mart_job("suppliers")
-parts_mart = _mart_job("parts")
+def parts_mart(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Build the part supply report, store it as ``parts_report`` and publish ``parts``."""
+    return _publish(spark, "parts", source, target)
 
 
 def refresh_all_marts(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
