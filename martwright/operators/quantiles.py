@@ -15,13 +15,13 @@ exact median here is computed from ranks instead:
    task picks the same points) and are kept for at most ``max_hot_groups`` of
    the largest groups, which bounds the broadcast split table.  Every other
    group has at most ``1 / max_hot_groups`` of all (group, value) pairs.
-3. One exchange by (group, slice) feeds a window that gives every value its
-   running count within the slice and the slice's total.  Each window
-   partition is one slice, not one group.
-4. Slice totals give each slice's offset within its group (a window over at
-   most ``slices + 1`` rows per group); only the one or two slices holding the
-   middle ranks are joined back, and the values covering those ranks form the
-   median.
+3. Per-slice totals of the split groups (reduced map-side, at most
+   ``max_hot_groups * (slices + 1)`` rows) give each slice's offset within its
+   group; the table is broadcast.  An unsplit group is one slice at offset 0.
+4. One exchange by (group, slice) feeds a window that gives every value its
+   running count within the slice; with the slice's offset that is its rank
+   range in the group, and the values covering the middle ranks form the
+   median.  Each window partition is one slice, not one group.
 
 Every step is a built-in aggregation, join or window, so Spark can spill and
 retry all of them.
@@ -123,73 +123,53 @@ def _median_from_counts(
         .alias("__slice"),
     )
 
+    # Offsets of the slices of split groups within their group: from the
+    # (group, value) counts of split groups only, reduced per slice before the
+    # shuffle, so at most ``max_hot_groups * (slices + 1)`` rows -- a proven
+    # bound for the broadcast below.  Unsplit groups are one slice at offset 0.
+    totals = sliced.where(F.col("__hot")).groupBy(GROUP, "__slice").agg(F.sum(COPIES).alias("__total"))
+    by_slice = Window.partitionBy(GROUP).orderBy("__slice")
+    offsets = totals.select(
+        GROUP,
+        "__slice",
+        (
+            F.sum("__total").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            - F.col("__total")
+        ).alias("__offset"),
+        F.sum("__total").over(Window.partitionBy(GROUP)).alias("__group_n"),
+    )
+
     # One exchange by (group, slice): running counts within each slice and the
-    # slice's total, side by side.
+    # slice's total, side by side.  Each window partition is one slice.
     slice_window = Window.partitionBy(GROUP, "__slice")
     ranked = sliced.select(
         GROUP,
         "__slice",
-        "__hot",
         VALUE,
         COPIES,
         F.sum(COPIES)
         .over(slice_window.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("__run"),
         F.sum(COPIES).over(slice_window).alias("__in_slice"),
-    )
-
-    def covers(rank: Column, low: Column, high: Column) -> Column:
-        return (low < rank) & (rank <= high)
-
-    def pick(rows: DataFrame) -> DataFrame:
-        """Median per group from rows carrying their group size and rank offset."""
-        lower_mid = F.floor((F.col("__n") + 1) / 2)
-        upper_mid = F.floor(F.col("__n") / 2) + 1
-        high = F.col("__offset") + F.col("__run")
-        low = high - F.col(COPIES)
-        holds_lower = covers(lower_mid, low, high)
-        holds_upper = covers(upper_mid, low, high)
-        return (
-            rows.where(holds_lower | holds_upper)
-            .groupBy(GROUP)
-            .agg(
-                F.max(F.when(holds_lower, F.col(VALUE))).alias("__m1"),
-                F.max(F.when(holds_upper, F.col(VALUE))).alias("__m2"),
-            )
-            .select(GROUP, ((F.col("__m1") + F.col("__m2")) / 2).alias(name))
-        )
-
-    # A group that was not split is one slice at offset 0: pick its median directly.
-    whole = pick(
-        ranked.where(~F.col("__hot")).select(
-            GROUP, VALUE, COPIES, "__run", F.lit(0).cast("long").alias("__offset"), F.col("__in_slice").alias("__n")
+    ).join(F.broadcast(offsets), [GROUP, "__slice"], "left")
+
+    n = F.coalesce(F.col("__group_n"), F.col("__in_slice"))
+    lower_mid = F.floor((n + 1) / 2)
+    upper_mid = F.floor(n / 2) + 1
+    high = F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__run")
+    low = high - F.col(COPIES)
+    holds_lower = (low < lower_mid) & (lower_mid <= high)
+    holds_upper = (low < upper_mid) & (upper_mid <= high)
+    return (
+        ranked.where(holds_lower | holds_upper)
+        .groupBy(GROUP)
+        .agg(
+            F.max(F.when(holds_lower, F.col(VALUE))).alias("__m1"),
+            F.max(F.when(holds_upper, F.col(VALUE))).alias("__m2"),
         )
+        .select(GROUP, ((F.col("__m1") + F.col("__m2")) / 2).alias(name))
     )
 
-    # Split groups: offsets of their slices (at most ``slices + 1`` rows per
-    # group), kept only for the one or two slices holding the middle ranks.
-    split = ranked.where(F.col("__hot"))
-    totals = split.groupBy(GROUP, "__slice").agg(F.max("__in_slice").alias("__in_slice"))
-    by_slice = Window.partitionBy(GROUP).orderBy("__slice")
-    offsets = totals.select(
-        GROUP,
-        "__slice",
-        "__in_slice",
-        (
-            F.sum("__in_slice").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            - F.col("__in_slice")
-        ).alias("__offset"),
-        F.sum("__in_slice").over(Window.partitionBy(GROUP)).alias("__n"),
-    )
-    lower_mid = F.floor((F.col("__n") + 1) / 2)
-    upper_mid = F.floor(F.col("__n") / 2) + 1
-    start, end = F.col("__offset"), F.col("__offset") + F.col("__in_slice")
-    middle = offsets.where(covers(lower_mid, start, end) | covers(upper_mid, start, end)).select(
-        GROUP, "__slice", "__offset", "__n"
-    )
-    parts = pick(split.join(middle, [GROUP, "__slice"]).select(GROUP, VALUE, COPIES, "__run", "__offset", "__n"))
-    return whole.unionByName(parts)
-
 
 def exact_median(
     frame: DataFrame,
