@@ -87,8 +87,13 @@ def _median_from_counts(
     hot_values: int,
     slices: int,
     max_hot_groups: int,
+    scale: float | None = None,
 ) -> DataFrame:
-    """Exact median per ``GROUP`` from one row per (group, value) with its ``COPIES``."""
+    """Exact median per ``GROUP`` from one row per (group, value) with its ``COPIES``.
+
+    With ``scale`` the values are integers standing for ``value / scale`` (whole
+    cents for amounts); the median is returned in those units.
+    """
 
     # Split points for the largest groups only.  One distinct value in
     # ``sample_every`` is a candidate (by a hash of the value, so recomputation
@@ -97,8 +102,12 @@ def _median_from_counts(
     sample_every = max(1, hot_values // slices)
     samples = F.col("__samples")
     picked = F.least(F.lit(slices), F.size(samples))
+    # The test also reads the count column, so the optimizer keeps it above the
+    # (group, value) aggregate and this branch reuses that aggregate's shuffle
+    # instead of re-reading the input.
+    candidate = F.when(F.col(COPIES) > 0, F.pmod(F.xxhash64(F.col(VALUE)), F.lit(sample_every)) == 0)
     hot = (
-        counted.where(F.pmod(F.xxhash64(F.col(VALUE)), F.lit(sample_every)) == 0)
+        counted.where(candidate)
         .groupBy(GROUP)
         .agg(F.count(F.lit(1)).alias("__sampled"), F.sort_array(F.collect_list(VALUE)).alias("__samples"))
         .where(F.col("__sampled") >= slices)
@@ -167,10 +176,16 @@ def _median_from_counts(
             F.max(F.when(holds_lower, F.col(VALUE))).alias("__m1"),
             F.max(F.when(holds_upper, F.col(VALUE))).alias("__m2"),
         )
-        .select(GROUP, ((F.col("__m1") + F.col("__m2")) / 2).alias(name))
+        .select(GROUP, _midpoint(F.col("__m1"), F.col("__m2"), scale).alias(name))
     )
 
 
+def _midpoint(lower: Column, upper: Column, scale: float | None) -> Column:
+    if scale is None:
+        return (lower + upper) / 2
+    return (lower.cast("double") / F.lit(scale) + upper.cast("double") / F.lit(scale)) / 2
+
+
 def exact_median(
     frame: DataFrame,
     keys: list[str],
@@ -214,6 +229,43 @@ def median_from_value_counts(
     return _expand(medians, keys, [name])
 
 
+def stacked_value_counts(group: Column, measures: dict[str, Column]) -> Column:
+    """One array element per measure: (struct(g, m), value), for ``explode``.
+
+    ``group`` is the report's group key; each measure's values must share one
+    orderable type (for amounts, whole cents as longs keep sums exact).
+    """
+    return F.array(
+        *[
+            F.struct(F.struct(group.alias("g"), F.lit(m).alias("m")).alias(GROUP), v.alias(VALUE))
+            for m, v in measures.items()
+        ]
+    )
+
+
+def medians_of_stacked(
+    counted: DataFrame,
+    measures: dict[str, str],
+    scale: float | None = None,
+    hot_values: int = HOT_VALUES,
+    slices: int = SLICES,
+    max_hot_groups: int = MAX_HOT_GROUPS,
+) -> DataFrame:
+    """Exact medians from value counts keyed by ``struct(g, m)`` (see ``stacked_value_counts``).
+
+    ``measures`` maps a measure name ``m`` to its output column.  Returns one
+    row per ``g`` (as column ``GROUP``) that has a value for any of them.
+    """
+    measure = F.col(f"{GROUP}.m")
+    # The filter reads the count column too, so it stays above the aggregate
+    # that produced ``counted`` and other users of that aggregate share it.
+    wanted = counted.where(F.when(F.col(COPIES) > 0, measure.isin(*measures)))
+    per_measure = _median_from_counts(wanted, "__median", hot_values, slices, max_hot_groups, scale)
+    return per_measure.groupBy(F.col(f"{GROUP}.g").alias(GROUP)).agg(
+        *[F.max(F.when(measure == m, F.col("__median"))).alias(out) for m, out in measures.items()]
+    )
+
+
 def grouped_with_medians(
     frame: DataFrame,
     keys: list[str],

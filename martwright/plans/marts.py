@@ -27,7 +27,14 @@ from martwright.functions.measures import (
     sum_from_cents,
 )
 from martwright.operators.joins import lookup, lookup_chain
-from martwright.operators.quantiles import grouped_with_medians
+from martwright.operators.quantiles import (
+    COPIES,
+    GROUP,
+    VALUE,
+    grouped_with_medians,
+    medians_of_stacked,
+    stacked_value_counts,
+)
 from martwright.operators.sorting import sort_nulls_first
 from martwright.plans.layouts import LAYOUTS, SORT_KEYS
 
@@ -253,25 +260,60 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
 
     A part offered twice in a group counts once in ``parts_count`` but twice in
     every other measure; parts never offered are absent.
+
+    The offer bridge joins two growing tables, so it is computed once: every
+    offer is stacked into one row per measure (part key, size, price and cost in
+    whole cents, and a marker that keeps groups without any value) and counted
+    per (group, measure, value).  All statistics come from those counts -- the
+    distinct part keys are the part rows, sums are value times count -- and the
+    medians are ranked from the same counts.
     """
     offers = offer_bridge(partsupp, part, supplier, nation)
-    retail = F.col("p_retailprice")
-    cost = F.col("ps_supplycost")
-    report = grouped_with_medians(
-        offers,
-        ["n_name", "p_type", "p_container"],
-        measures=[
-            F.count_distinct("p_partkey").alias("parts_count"),
-            exact_mean(retail).alias("avg_retailprice"),
-            F.sum("p_size").alias("size"),
-            F.min(retail).alias("min_retailprice"),
-            F.max(retail).alias("max_retailprice"),
-            exact_mean(cost).alias("avg_supplycost"),
-            F.min(cost).alias("min_supplycost"),
-            F.max(cost).alias("max_supplycost"),
-        ],
-        medians={"mean_retailprice": retail, "mean_supplycost": cost},
-        output=LAYOUTS["parts"][0][3:],
+    keys = ["n_name", "p_type", "p_container"]
+    measures = {
+        "offer": F.lit(0).cast("long"),
+        "part": F.col("p_partkey").cast("long"),
+        "size": F.col("p_size").cast("long"),
+        "retail": cents(F.col("p_retailprice")),
+        "cost": cents(F.col("ps_supplycost")),
+    }
+    counted = (
+        offers.select(F.explode(stacked_value_counts(F.struct(*[F.col(k) for k in keys]), measures)).alias("__s"))
+        .select("__s.*")
+        .where(F.col(VALUE).isNotNull())
+        .groupBy(GROUP, VALUE)
+        .agg(F.count(F.lit(1)).alias(COPIES))
+    )
+    measure, value, copies = F.col(f"{GROUP}.m"), F.col(VALUE), F.col(COPIES)
+
+    def of(name: str, expr: Column) -> Column:
+        return F.when(measure == F.lit(name), expr)
+
+    stats = counted.groupBy(F.col(f"{GROUP}.g").alias(GROUP)).agg(
+        F.count(of("part", F.lit(1))).alias("parts_count"),
+        F.sum(of("retail", value * copies)).alias("__retail_cents"),
+        F.sum(of("retail", copies)).alias("__retail_n"),
+        F.sum(of("size", value * copies)).alias("size"),
+        F.min(of("retail", value)).alias("__retail_min"),
+        F.max(of("retail", value)).alias("__retail_max"),
+        F.sum(of("cost", value * copies)).alias("__cost_cents"),
+        F.sum(of("cost", copies)).alias("__cost_n"),
+        F.min(of("cost", value)).alias("__cost_min"),
+        F.max(of("cost", value)).alias("__cost_max"),
+    )
+    medians = medians_of_stacked(counted, {"retail": "mean_retailprice", "cost": "mean_supplycost"}, scale=100.0)
+    report = stats.join(medians, GROUP, "left").select(
+        *[F.col(f"{GROUP}.{k}").alias(k) for k in keys],
+        "parts_count",
+        mean_from_cents(F.col("__retail_cents"), F.col("__retail_n")).alias("avg_retailprice"),
+        "size",
+        "mean_retailprice",
+        sum_from_cents(F.col("__retail_min")).alias("min_retailprice"),
+        sum_from_cents(F.col("__retail_max")).alias("max_retailprice"),
+        mean_from_cents(F.col("__cost_cents"), F.col("__cost_n")).alias("avg_supplycost"),
+        "mean_supplycost",
+        sum_from_cents(F.col("__cost_min")).alias("min_supplycost"),
+        sum_from_cents(F.col("__cost_max")).alias("max_supplycost"),
     )
     return _finish("parts", report)
 
