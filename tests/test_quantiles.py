@@ -93,3 +93,35 @@ def test_approx_quantiles_within_rank_bounds(spark):
             assert any(abs(pos - target) <= max(0.5, 0.01 * n) + 1e-9 for pos in positions), (row, name)
             picked.append(row[name])
         assert picked == sorted(picked)
+
+
+@pytest.mark.parametrize("hot_values,slices", [(1 << 20, 256), (32, 4)])
+def test_stacked_medians_in_cents(spark, hot_values, slices):
+    from pyspark.sql import functions as F
+
+    from martwright.functions import cents
+    from martwright.operators.quantiles import COPIES, GROUP, VALUE, medians_of_stacked, stacked_value_counts
+
+    rows = _rows(4)
+    frame = spark.createDataFrame(rows, "g long, h string, v double").withColumn("w", F.col("v") * 2)
+    counted = (
+        frame.select(
+            F.explode(stacked_value_counts(F.struct("g", "h"), {"a": cents(F.col("v")), "b": cents(F.col("w"))})).alias("s")
+        )
+        .select("s.*")
+        .where(F.col(VALUE).isNotNull())
+        .groupBy(GROUP, VALUE)
+        .agg(F.count(F.lit(1)).alias(COPIES))
+    )
+    got = {
+        (r[GROUP].g, r[GROUP].h): (r.ma, r.mb)
+        for r in medians_of_stacked(
+            counted, {"a": "ma", "b": "mb"}, scale=100.0, hot_values=hot_values, slices=slices
+        ).collect()
+    }
+    for key, expected in _brute(rows).items():
+        if expected is None:
+            assert key not in got
+        else:
+            assert got[key][0] == pytest.approx(expected, abs=1e-9)
+            assert got[key][1] == pytest.approx(2 * expected, abs=1e-9)
