@@ -120,13 +120,13 @@ def _store(target: Target, mart: str, kind: str) -> MartStore:
 
 
 def lineitems_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
-    """Merge each file of the order-line table into the stored lineitems mart."""
+    """Merge the order-line files not merged before into the stored lineitems mart, as one batch."""
     target = _fresh_target(spark, target)
     return merge_files(spark, as_root(source).path("lineitem"), _store(target, "lineitems", "incremental"))
 
 
 def orders_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
-    """Merge each file of the orders table into the stored orders mart."""
+    """Merge the orders files not merged before into the stored orders mart, as one batch."""
     target = _fresh_target(spark, target)
     customer, nation = _read(spark, source, "customer", "nation")
     return merge_files(

@@ -5,8 +5,8 @@ table's declared columns.  Each micro-batch is merged into the mart's store
 with ``foreachBatch``; the stream's checkpoint records which files belong to
 which batch, and the store's merge log records which batches were merged, so
 a batch replayed after a restart is counted once.  Batches are logged by the
-names of their files.  Nothing is dropped for
-arriving late: the merge adds each row to its own group whatever its date.
+names of their files.  Nothing is dropped for arriving late: the merge adds
+each row to its own group whatever its date.
 """
 
 from __future__ import annotations
