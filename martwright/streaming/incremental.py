@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -43,6 +42,8 @@ from martwright.sinks.catalog import publish_table
 from martwright.sinks.files import overwrite_parquet
 
 KEY = "__key"
+# Merge logs this process has already made sure exist.
+_OPENED_LOGS: set[str] = set()
 LOG_SCHEMA = StructType([StructField("version", LongType(), False), StructField("batch", StringType(), False)])
 
 
@@ -67,10 +68,12 @@ class MartStore:
         return f"{self.root.rstrip('/')}/v{version:08d}/{part}"
 
     def log(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return spark.createDataFrame([], LOG_SCHEMA)
+        if self.log_path not in _OPENED_LOGS:
+            # An empty append creates the log folder without adding rows, so
+            # the first read of a new store finds a (possibly empty) log.
+            spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+            _OPENED_LOGS.add(self.log_path)
+        return spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def latest(self, spark: SparkSession) -> int | None:
         row = self.log(spark).agg(F.max("version").alias("v")).collect()[0]
