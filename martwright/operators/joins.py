@@ -59,3 +59,64 @@ def lookup_chain(
     """
     hop = lookup(fact, first, first_on[0], first_on[1], max_broadcast_rows)
     return lookup(hop, second, second_on[0], second_on[1], max_broadcast_rows)
+
+
+# A fact key with at least this many rows is spread over several join tasks.
+HOT_KEY_ROWS = 1_000_000
+# How many pieces a hot key's rows are spread over.
+SALTS = 32
+# At most this many hot keys are salted (the heaviest first); the table of hot
+# keys is broadcast, so this bounds it.
+MAX_HOT_KEYS = 1024
+
+
+def skew_safe_left_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    salts: int = SALTS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left-join ``fact`` to a dimension that grows with the data, splitting hot keys.
+
+    The fact side's key counts (one partial row per key and task) name the
+    heaviest keys holding at least ``hot_key_rows`` rows.  Their fact rows get a
+    salt in ``0 .. salts - 1`` and their dimension rows are repeated once per
+    salt; all other rows keep salt 0.  Joining on (key, salt) gives every fact
+    row exactly the matches of a plain left join -- whichever salt it drew --
+    while a key holding a third of the rows is spread over ``salts`` tasks.
+    """
+    counts = fact.groupBy(F.col(fact_key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = (
+        counts.where(F.col("__hot_key").isNotNull() & (F.col("__rows") >= hot_key_rows))
+        .orderBy(F.col("__rows").desc())
+        .limit(max_hot_keys)
+        .select("__hot_key", F.lit(True).alias("__hot"))
+    )
+    # At most ``max_hot_keys`` rows of one key each: a proven bound.
+    hot_keys = F.broadcast(hot)
+    salted_fact = (
+        fact.join(hot_keys, F.col(fact_key) == F.col("__hot_key"), "left")
+        .withColumn(
+            "__salt",
+            F.when(F.col("__hot"), F.floor(F.rand(17) * salts).cast("int")).otherwise(F.lit(0)),
+        )
+        .drop("__hot_key", "__hot")
+    )
+    repeated_dim = (
+        dim.join(hot_keys, F.col(dim_key) == F.col("__hot_key"), "left")
+        .withColumn(
+            "__dim_salt",
+            F.explode(
+                F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop("__hot_key", "__hot")
+    )
+    return salted_fact.join(
+        repeated_dim,
+        (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt") == F.col("__dim_salt")),
+        "left",
+    ).drop("__salt", "__dim_salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, lookup_chain
+from martwright.operators.joins import lookup, lookup_chain, skew_safe_left_join
 
 
 def customer_nation_lookup(customer: DataFrame, nation: DataFrame) -> DataFrame:
@@ -31,19 +31,16 @@ def nation_region_lookup(nation: DataFrame, region: DataFrame) -> DataFrame:
 def orders_customer_join(orders: DataFrame, customer: DataFrame) -> DataFrame:
     """Every order with each of its customer rows; unknown customers give NULLs.
 
-    Both tables grow with the data, so this is a shuffled join; a customer who
-    places a large share of the orders makes one join partition heavy, which
-    adaptive execution splits (``spark.sql.adaptive.skewJoin.enabled``).
+    Both tables grow with the data, so this is a shuffled join; the orders of
+    a customer who places a large share of them are spread over several join
+    tasks (see ``skew_safe_left_join``).
     """
-    return (
-        orders.select("o_orderkey", "o_custkey", "o_totalprice")
-        .join(
-            customer.select("c_custkey", "c_nationkey", "c_mktsegment"),
-            F.col("o_custkey") == F.col("c_custkey"),
-            "left",
-        )
-        .select("o_orderkey", "o_custkey", "o_totalprice", "c_nationkey", "c_mktsegment")
-    )
+    return skew_safe_left_join(
+        orders.select("o_orderkey", "o_custkey", "o_totalprice"),
+        customer.select("c_custkey", "c_nationkey", "c_mktsegment"),
+        "o_custkey",
+        "c_custkey",
+    ).select("o_orderkey", "o_custkey", "o_totalprice", "c_nationkey", "c_mktsegment")
 
 
 def customer_region_chain(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
@@ -70,8 +67,8 @@ def supplier_region_chain(supplier: DataFrame, nation: DataFrame, region: DataFr
 
 def order_customer_nation_chain(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Each order resolved through its customer rows to the customer's nation."""
-    with_customer = orders.select("o_orderkey", "o_custkey").join(
-        customer.select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"), "left"
+    with_customer = skew_safe_left_join(
+        orders.select("o_orderkey", "o_custkey"), customer.select("c_custkey", "c_nationkey"), "o_custkey", "c_custkey"
     )
     return lookup(with_customer, nation.select("n_nationkey", "n_name"), "c_nationkey", "n_nationkey").select(
         "o_orderkey", "o_custkey", "c_nationkey", "n_name"

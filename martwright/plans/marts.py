@@ -26,7 +26,7 @@ from martwright.functions.measures import (
     mean_from_cents,
     sum_from_cents,
 )
-from martwright.operators.joins import lookup, lookup_chain
+from martwright.operators.joins import lookup, lookup_chain, skew_safe_left_join
 from martwright.operators.quantiles import (
     COPIES,
     GROUP,
@@ -226,8 +226,9 @@ def offer_bridge(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nati
     """One row per offer with its part's attributes and its supplier's nation.
 
     Suppliers are resolved to nations first (a broadcast of the nation table),
-    so each offer needs one join per growing table.  Misses keep NULLs and
-    repeated rows on any side multiply.
+    so each offer needs one join per growing table; a part or supplier holding
+    a large share of the offers is spread over several join tasks.  Misses keep
+    NULLs and repeated rows on any side multiply.
     """
     supplier_nation = lookup(
         supplier.select("s_suppkey", "s_nationkey"),
@@ -235,12 +236,13 @@ def offer_bridge(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nati
         "s_nationkey",
         "n_nationkey",
     ).select("s_suppkey", "s_nationkey", "n_name")
-    with_part = partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost").join(
+    with_part = skew_safe_left_join(
+        partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost"),
         part.select("p_partkey", "p_type", "p_container", "p_size", "p_retailprice"),
-        F.col("ps_partkey") == F.col("p_partkey"),
-        "left",
+        "ps_partkey",
+        "p_partkey",
     )
-    return with_part.join(supplier_nation, F.col("ps_suppkey") == F.col("s_suppkey"), "left").select(
+    return skew_safe_left_join(with_part, supplier_nation, "ps_suppkey", "s_suppkey").select(
         "ps_partkey",
         "ps_suppkey",
         "ps_supplycost",

@@ -20,7 +20,7 @@ from martwright.functions.measures import (
     exact_sum,
     sum_from_cents,
 )
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, skew_safe_left_join
 from martwright.operators.quantiles import grouped_with_medians
 from martwright.plans.marts import calendar_date, delivery_days, order_month
 
@@ -262,10 +262,9 @@ def part_offer_summary(part: DataFrame, partsupp: DataFrame, supplier: DataFrame
         F.count_distinct("ps_suppkey").alias("__suppliers"),
         F.min("ps_supplycost").alias("min_supplycost"),
     )
+    pairs = partsupp.select("ps_partkey", "ps_suppkey").distinct()
     nations = (
-        partsupp.select("ps_partkey", "ps_suppkey")
-        .distinct()
-        .join(supplier.select("s_suppkey", "s_nationkey"), F.col("ps_suppkey") == F.col("s_suppkey"))
+        skew_safe_left_join(pairs, supplier.select("s_suppkey", "s_nationkey"), "ps_suppkey", "s_suppkey")
         .groupBy(F.col("ps_partkey").alias("__partkey"))
         .agg(F.count_distinct("s_nationkey").alias("__nations"))
     )
