@@ -78,6 +78,7 @@ def skew_safe_left_join(
     hot_key_rows: int = HOT_KEY_ROWS,
     salts: int = SALTS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``fact`` to a dimension that grows with the data, splitting hot keys.
 
@@ -87,8 +88,13 @@ def skew_safe_left_join(
     salt; all other rows keep salt 0.  Joining on (key, salt) gives every fact
     row exactly the matches of a plain left join -- whichever salt it drew --
     while a key holding a third of the rows is spread over ``salts`` tasks.
+
+    Which keys are salted only decides where rows go, never what they match,
+    so ``hot_keys_from`` may name a cheaper frame with the same key column to
+    count keys in (for instance the table a joined ``fact`` came from).
     """
-    counts = fact.groupBy(F.col(fact_key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
+    counted_from = fact if hot_keys_from is None else hot_keys_from
+    counts = counted_from.groupBy(F.col(fact_key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
     hot = (
         counts.where(F.col("__hot_key").isNotNull() & (F.col("__rows") >= hot_key_rows))
         .orderBy(F.col("__rows").desc())

@@ -236,13 +236,17 @@ def offer_bridge(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nati
         "s_nationkey",
         "n_nationkey",
     ).select("s_suppkey", "s_nationkey", "n_name")
+    offers = partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost")
     with_part = skew_safe_left_join(
-        partsupp.select("ps_partkey", "ps_suppkey", "ps_supplycost"),
+        offers,
         part.select("p_partkey", "p_type", "p_container", "p_size", "p_retailprice"),
         "ps_partkey",
         "p_partkey",
     )
-    return skew_safe_left_join(with_part, supplier_nation, "ps_suppkey", "s_suppkey").select(
+    # Hot suppliers are counted in the offer table itself, not in the join above.
+    return skew_safe_left_join(
+        with_part, supplier_nation, "ps_suppkey", "s_suppkey", hot_keys_from=offers
+    ).select(
         "ps_partkey",
         "ps_suppkey",
         "ps_supplycost",

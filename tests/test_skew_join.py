@@ -41,3 +41,12 @@ def test_hot_key_rows_spread_over_tasks(spark):
     assert sum(r["count"] for r in tasks) == 4000
     assert len(plain_tasks) == 1
     assert len(tasks) > 1
+
+
+def test_hot_keys_may_be_counted_elsewhere(spark):
+    fact = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0)], "k long, x long")
+    dim = spark.createDataFrame([(1, "one"), (2, "two")], "d long, name string")
+    plain = fact.join(dim, F.col("k") == F.col("d"), "left")
+    counted_elsewhere = spark.createDataFrame([(2,)] * 50, "k long")
+    salted = skew_safe_left_join(fact, dim, "k", "d", hot_key_rows=10, salts=4, hot_keys_from=counted_elsewhere)
+    assert_same_rows(salted.collect(), plain.collect())
