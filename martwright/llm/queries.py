@@ -9,6 +9,7 @@ from martwright.llm.decontamination import covered_words, find_passages
 from martwright.llm.packing import pack_documents
 from martwright.llm.sharding import shuffle_into_shards
 from martwright.llm.simhash import near_duplicates
+from martwright.llm.substrings import without_repeats
 from martwright.llm.tables import read_table
 from martwright.llm.topk import top_scores, whole_vectors
 
@@ -60,3 +61,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return top_scores(whole_vectors(read_table(spark, folder, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what remains without 100-byte strings that occur earlier in the corpus."""
+    length = F.aggregate("runs", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return without_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        length.alias("n_removed"),
+        F.size("runs").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
