@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import covered_words, find_passages
+from martwright.llm.language import identify_languages, train_languages, with_rejection
 from martwright.llm.packing import pack_documents
+from martwright.llm.quality import judge_quality
 from martwright.llm.sharding import shuffle_into_shards
 from martwright.llm.simhash import near_duplicates
 from martwright.llm.substrings import without_repeats
@@ -73,3 +75,22 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("runs").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The documents that people have marked as good and harmless."""
+    return labels.where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity under a model of trusted text, and the verdict, for every document."""
+    return judge_quality(read_table(spark, folder, "documents"), trusted_documents(read_table(spark, folder, "labels")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, folder, "documents")
+    found = identify_languages(docs, train_languages(docs.where(~held_out)))
+    judged = with_rejection(found.withColumn("held_out", held_out), "not held_out")
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "entropy", "accepted")
