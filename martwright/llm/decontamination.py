@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.tables import with_text
+
 # A word is a run of ASCII digits, ASCII letters and bytes of other characters;
 # everything else becomes a space, and A to Z become small letters.
 WORD_BYTES = bytes(
@@ -243,9 +245,3 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, coverag
     # Texts without a match are null on their way through Python.
     text = F.when(hit, cut(F.when(hit, F.col("_row.text")), F.col("_spans"))).otherwise(F.col("_row.text"))
     return with_text(kept.select("_row", text.alias("_text")), docs.columns)
-
-
-def with_text(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The columns of ``_row`` with ``_text`` as text, and the number of its characters."""
-    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return rows.select(*(new.get(c, F.col("_row").getField(c)).alias(c) for c in columns))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import covered_words, find_passages
 from martwright.llm.language import identify_languages, train_languages, with_rejection
 from martwright.llm.packing import pack_documents
+from martwright.llm.personal import KINDS, find_personal_data
 from martwright.llm.quality import judge_quality
 from martwright.llm.sharding import shuffle_into_shards
 from martwright.llm.simhash import near_duplicates
 from martwright.llm.substrings import without_repeats
 from martwright.llm.tables import read_table
 from martwright.llm.topk import top_scores, whole_vectors
+from martwright.llm.webpages import extract_pages
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +96,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify_languages(docs, train_languages(docs.where(~held_out)))
     judged = with_rejection(found.withColumn("held_out", held_out), "not held_out")
     return judged.select("doc_id", "held_out", "lang_pred", "score", "entropy", "accepted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_table(spark, folder, "pages"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts per kind, and where each piece stands."""
+
+    def listed(column: str) -> Column:
+        kinds = F.array(*map(F.lit, KINDS))
+        parts = F.transform(column, lambda s: F.concat_ws(":", F.get(kinds, s["kind"].cast("int")), s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, F.lit(k).cast("long")))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    digest = F.sha2(listed("base").cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
