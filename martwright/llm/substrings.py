@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martwright.llm.tables import stored
 
 SAMPLE = 32
+NO_ID = -(1 << 63)  # stands for a null id
 CHUNK = 1 << 20
 POSITION_BITS = np.uint64((1 << 24) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -169,13 +170,12 @@ def _single(marked: DataFrame, length: int) -> DataFrame:
     return marked.mapInArrow(scan, "name long, doc_id long, place long")
 
 
-def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id`` and ``places`` where strings of ``length`` bytes start that also start earlier.
+def repeated_starts(texts: DataFrame, length: int = 100) -> DataFrame:
+    """``doc_id`` and ``places`` of ``texts`` (``doc_id``, binary ``text``) where strings of ``length`` bytes start that also start earlier.
 
     A place is ``start * 256 + 2 * n`` for the ``n + 1`` starts from ``start`` on;
     the lowest bit carries nothing.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     settled = F.col("place") % 2 == 1
     same = Window.partitionBy("bucket", "whole").orderBy("doc_id", "place")
     ranked = _sampled(texts, length).repartition("bucket").withColumn("nth", F.when(settled, 2).otherwise(F.row_number().over(same)))
@@ -217,8 +217,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     a whole number that names one row; other columns are not read.  Strings are
     compared by 64-bit hashes.
     """
-    places = repeated_starts(docs, length)
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    # Without nulls, the joins of both passes deal out the texts alike, and Spark does it once.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = docs.select(key.alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    places = repeated_starts(texts, length)
     run = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +237,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "runs", "kept"],
             )
 
-    return texts.join(places, "doc_id", "left").mapInArrow(
+    cleaned = texts.join(places, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, runs array<struct<start:long,end:long>>, kept binary"
     )
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
