@@ -6,6 +6,9 @@ Commands:
   publishes the marts and prints one line per mart;
 * ``run JOB SOURCE OUTPUT`` runs one job of ``martwright.jobs`` and writes its
   result as Parquet to OUTPUT (replacing what the folder held).
+
+Tables are looked for at ``SOURCE/<prefix><table><suffix>``; ``--prefix "" --suffix ""``
+reads plainly named subfolders.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from martwright import jobs
 from martwright.plans.refresh import RefreshError, Target, refresh_marts
 from martwright.session import apply_recommended_conf
 from martwright.sinks.files import overwrite_parquet
+from martwright.sources.reader import SourceRoot
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,14 +38,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("source")
     run.add_argument("output")
+    for command in (refresh, run):
+        command.add_argument("--prefix", default="src_", help="what stands before each table's name below SOURCE")
+        command.add_argument("--suffix", default=".parquet", help="what stands after it")
     args = parser.parse_args(argv)
+    source = SourceRoot(args.source, args.prefix, args.suffix)
 
     spark = SparkSession.builder.appName(f"martwright-{args.command}").getOrCreate()
     apply_recommended_conf(spark)
     if args.command == "refresh":
         marts = args.marts.split(",") if args.marts else None
         try:
-            summary = refresh_marts(spark, args.source, Target(args.target, args.database), marts, args.resume)
+            summary = refresh_marts(spark, source, Target(args.target, args.database), marts, args.resume)
         except RefreshError as error:
             summary = error.summary
             for mart, failure in error.errors.items():
@@ -52,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(jobs, args.job, None)
     if job is None or not callable(job) or args.job.startswith("_"):
         parser.error(f"unknown job {args.job!r}")
-    overwrite_parquet(job(spark, args.source), args.output)
+    overwrite_parquet(job(spark, source), args.output)
     return 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 # The accepted layout: a date, then optionally a space and a wall-clock time.
-DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})( \d{2}:\d{2}:\d{2})?$"
+DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 

@@ -20,14 +20,15 @@ def cents(value: Column) -> Column:
 
 def sum_from_cents(cent_sum: Column) -> Column:
     """Turn a summed number of hundredths back into a double amount."""
-    return cent_sum.cast("double") / F.lit(100.0)
+    # Divided as a decimal and rounded once, also where the cents exceed 2**53.
+    return (cent_sum.cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast("double")
 
 
 def mean_from_cents(cent_sum: Column, count: Column) -> Column:
     """The exact mean ``cent_sum / (100 * count)`` rounded once to a double.
 
-    Both operands are integers well below 2**53, so the single division is
-    correctly rounded.  A zero count gives NULL.
+    Up to 2**53 hundredths the single division is correctly rounded; beyond, the
+    sum is rounded to a double first.  A zero count gives NULL.
     """
     return F.when(count > 0, cent_sum.cast("double") / (count.cast("double") * F.lit(100.0)))
 

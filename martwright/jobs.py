@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from martwright.plans import approx, audits, lookups, marts, ordering, statistics
-from martwright.plans.layouts import LAYOUTS, layout_rows
+from martwright.plans.layouts import LAYOUTS, LayoutError, layout_rows
 from martwright.plans.refresh import Target, publish_mart, refresh_marts, summary_frame
 from martwright.session import scratch_folder
 from martwright.sinks.catalog import publish_table
@@ -143,7 +143,7 @@ def lineitems_mart_stream(spark: SparkSession, source: str | SourceRoot, target:
     store = _store(target, "lineitems", "stream")
     query = start_mart_stream(spark, as_root(source).path("lineitem"), store, f"{store.root}/_checkpoint")
     query.awaitTermination()
-    return spark.table(f"`{target.database}`.`lineitems`")
+    return store.publish_latest(spark)
 
 
 def orders_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ def orders_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Ta
         {"customer": customer, "nation": nation},
     )
     query.awaitTermination()
-    return spark.table(f"`{target.database}`.`orders`")
+    return store.publish_latest(spark)
 
 
 # --- schema and layout checks ---------------------------------------------------------
@@ -192,11 +192,18 @@ def validate_source_schemas(spark: SparkSession, source: str | SourceRoot) -> Da
 
 
 def check_mart_layouts(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
-    """Validate the sources, then list every mart's checked layout column by column."""
+    """Plan every mart over the sources and list its columns; fails where a plan departs from its layout."""
     _, problems = _validate(spark, source)
     if problems:
         raise SourceError("; ".join(problems))
-    return spark.createDataFrame(layout_rows(), LAYOUT_SCHEMA)
+    tables = read_sources(spark, source, sorted({t for inputs in marts.MART_INPUTS.values() for t in inputs}))
+    planned = {}
+    for mart, (names, types) in LAYOUTS.items():
+        fields = marts.build_mart(mart, tables).schema.fields
+        planned[mart] = ([f.name for f in fields], [f.dataType.simpleString() for f in fields])
+        if planned[mart] != (names, types):
+            raise LayoutError(f"{mart}: planned as {planned[mart]}, published as {(names, types)}")
+    return spark.createDataFrame(layout_rows(planned), LAYOUT_SCHEMA)
 
 
 # --- reads, lookups and per-key statistics ---------------------------------------------

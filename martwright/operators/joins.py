@@ -10,7 +10,7 @@ execution splitting skewed partitions).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that a lookup broadcasts.  Nations and regions are
@@ -65,9 +65,11 @@ def lookup_chain(
 HOT_KEY_ROWS = 1_000_000
 # How many pieces a hot key's rows are spread over.
 SALTS = 32
-# At most this many hot keys are salted (the heaviest first); the table of hot
-# keys is broadcast, so this bounds it.
-MAX_HOT_KEYS = 1024
+
+
+def row_salt(fact: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` that depends on nothing but the values of the row."""
+    return F.pmod(F.xxhash64(*fact.columns), F.lit(salts)).cast("int")
 
 
 def skew_safe_left_join(
@@ -77,14 +79,15 @@ def skew_safe_left_join(
     dim_key: str,
     hot_key_rows: int = HOT_KEY_ROWS,
     salts: int = SALTS,
-    max_hot_keys: int = MAX_HOT_KEYS,
     hot_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``fact`` to a dimension that grows with the data, splitting hot keys.
 
-    The fact side's key counts (one partial row per key and task) name the
-    heaviest keys holding at least ``hot_key_rows`` rows.  Their fact rows get a
-    salt in ``0 .. salts - 1`` and their dimension rows are repeated once per
+    The fact side's key counts (one partial row per key and task) name the keys
+    holding at least ``hot_key_rows`` rows; there are at most as many as the table
+    has times that number of rows.  Their fact rows get a salt in
+    ``0 .. salts - 1``, hashed from the row's own columns so that a task that runs
+    again deals its rows as before, and their dimension rows are repeated once per
     salt; all other rows keep salt 0.  Joining on (key, salt) gives every fact
     row exactly the matches of a plain left join -- whichever salt it drew --
     while a key holding a third of the rows is spread over ``salts`` tasks.
@@ -95,19 +98,14 @@ def skew_safe_left_join(
     """
     counted_from = fact if hot_keys_from is None else hot_keys_from
     counts = counted_from.groupBy(F.col(fact_key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = (
-        counts.where(F.col("__hot_key").isNotNull() & (F.col("__rows") >= hot_key_rows))
-        .orderBy(F.col("__rows").desc())
-        .limit(max_hot_keys)
-        .select("__hot_key", F.lit(True).alias("__hot"))
+    hot_keys = counts.where(F.col("__hot_key").isNotNull() & (F.col("__rows") >= hot_key_rows)).select(
+        "__hot_key", F.lit(True).alias("__hot")
     )
-    # At most ``max_hot_keys`` rows of one key each: a proven bound.
-    hot_keys = F.broadcast(hot)
     salted_fact = (
         fact.join(hot_keys, F.col(fact_key) == F.col("__hot_key"), "left")
         .withColumn(
             "__salt",
-            F.when(F.col("__hot"), F.floor(F.rand(17) * salts).cast("int")).otherwise(F.lit(0)),
+            F.when(F.col("__hot"), row_salt(fact, salts)).otherwise(F.lit(0)),
         )
         .drop("__hot_key", "__hot")
     )

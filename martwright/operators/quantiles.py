@@ -12,12 +12,10 @@ exact median here is computed from ranks instead:
 2. Groups that still have about ``hot_values`` distinct values or more are
    split into up to ``slices`` value ranges.  Split points are a deterministic
    sample of the group's values (chosen by a hash of the value, so a recomputed
-   task picks the same points) and are kept for at most ``max_hot_groups`` of
-   the largest groups, which bounds the broadcast split table.  Every other
-   group has at most ``1 / max_hot_groups`` of all (group, value) pairs.
-3. Per-slice totals of the split groups (reduced map-side, at most
-   ``max_hot_groups * (slices + 1)`` rows) give each slice's offset within its
-   group; the table is broadcast.  An unsplit group is one slice at offset 0.
+   task picks the same points) of bounded size.  There are at most as many
+   such groups as the table has times ``hot_values`` rows.
+3. Per-slice totals of the split groups, reduced map-side, give each slice's
+   offset within its group.  An unsplit group is one slice at offset 0.
 4. One exchange by (group, slice) feeds a window that gives every value its
    running count within the slice; with the slice's offset that is its rank
    range in the group, and the values covering the middle ranks form the
@@ -33,7 +31,8 @@ memory, merged across partitions).  It answers rank ``ceil(p * n)`` within
 ``n / accuracy``.  To return the value nearest to the interpolation position
 ``1 + p (n - 1)`` even for small groups, the summary is queried on a grid of
 ``k / 256`` fractions (exact in binary floating point) and the grid point whose
-rank is the nearest rank is picked.
+rank is the nearest rank is picked.  The median needs no grid: its own answer is
+never more than half a position off.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ COPIES = "__copies"
 
 HOT_VALUES = 1 << 20
 SLICES = 256
-MAX_HOT_GROUPS = 1024
+SAMPLES = 16 * SLICES
 GRID = 256
 APPROX_ACCURACY = 10_000
 
@@ -69,7 +68,6 @@ def _median_by_group(
     name: str,
     hot_values: int,
     slices: int,
-    max_hot_groups: int,
 ) -> DataFrame:
     """Exact median of ``value`` per ``GROUP`` column; groups without values are absent."""
     counted = (
@@ -78,7 +76,7 @@ def _median_by_group(
         .groupBy(GROUP, VALUE)
         .agg(F.count(F.lit(1)).alias(COPIES))
     )
-    return _median_from_counts(counted, name, hot_values, slices, max_hot_groups)
+    return _median_from_counts(counted, name, hot_values, slices)
 
 
 def _median_from_counts(
@@ -86,7 +84,6 @@ def _median_from_counts(
     name: str,
     hot_values: int,
     slices: int,
-    max_hot_groups: int,
     scale: float | None = None,
 ) -> DataFrame:
     """Exact median per ``GROUP`` from one row per (group, value) with its ``COPIES``.
@@ -106,13 +103,16 @@ def _median_from_counts(
     # (group, value) aggregate and this branch reuses that aggregate's shuffle
     # instead of re-reading the input.
     candidate = F.when(F.col(COPIES) > 0, F.pmod(F.xxhash64(F.col(VALUE)), F.lit(sample_every)) == 0)
+    # Of its candidates a group keeps those with the lowest hashes, at most ``SAMPLES``,
+    # so the list of a group is bounded however large the group is.
+    by_hash = Window.partitionBy(GROUP).orderBy(F.xxhash64(VALUE, F.lit(1)), VALUE)
     hot = (
         counted.where(candidate)
+        .withColumn("__nth", F.row_number().over(by_hash))
+        .where(F.col("__nth") <= SAMPLES)
         .groupBy(GROUP)
         .agg(F.count(F.lit(1)).alias("__sampled"), F.sort_array(F.collect_list(VALUE)).alias("__samples"))
         .where(F.col("__sampled") >= slices)
-        .orderBy(F.col("__sampled").desc())
-        .limit(max_hot_groups)
         .select(
             GROUP,
             F.transform(
@@ -121,8 +121,7 @@ def _median_from_counts(
             ).alias("__splits"),
         )
     )
-    # At most ``max_hot_groups`` rows of at most ``slices`` doubles: a proven bound.
-    sliced = counted.join(F.broadcast(hot), GROUP, "left").select(
+    sliced = counted.join(hot, GROUP, "left").select(
         GROUP,
         VALUE,
         COPIES,
@@ -134,8 +133,7 @@ def _median_from_counts(
 
     # Offsets of the slices of split groups within their group: from the
     # (group, value) counts of split groups only, reduced per slice before the
-    # shuffle, so at most ``max_hot_groups * (slices + 1)`` rows -- a proven
-    # bound for the broadcast below.  Unsplit groups are one slice at offset 0.
+    # shuffle.  Unsplit groups are one slice at offset 0.
     totals = sliced.where(F.col("__hot")).groupBy(GROUP, "__slice").agg(F.sum(COPIES).alias("__total"))
     by_slice = Window.partitionBy(GROUP).orderBy("__slice")
     offsets = totals.select(
@@ -160,7 +158,7 @@ def _median_from_counts(
         .over(slice_window.orderBy(VALUE).rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("__run"),
         F.sum(COPIES).over(slice_window).alias("__in_slice"),
-    ).join(F.broadcast(offsets), [GROUP, "__slice"], "left")
+    ).join(offsets, [GROUP, "__slice"], "left")
 
     n = F.coalesce(F.col("__group_n"), F.col("__in_slice"))
     lower_mid = F.floor((n + 1) / 2)
@@ -193,7 +191,6 @@ def exact_median(
     name: str = "median",
     hot_values: int = HOT_VALUES,
     slices: int = SLICES,
-    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Exact median of the non-NULL ``value`` per group of ``keys``.
 
@@ -203,7 +200,7 @@ def exact_median(
     """
     value_col = F.col(value) if isinstance(value, str) else value
     keyed = frame.select(_group_struct(keys).alias(GROUP), value_col.alias("__input"))
-    medians = _median_by_group(keyed, F.col("__input"), name, hot_values, slices, max_hot_groups)
+    medians = _median_by_group(keyed, F.col("__input"), name, hot_values, slices)
     return _expand(medians, keys, [name])
 
 
@@ -215,7 +212,6 @@ def median_from_value_counts(
     name: str = "median",
     hot_values: int = HOT_VALUES,
     slices: int = SLICES,
-    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Exact median per group of ``keys`` from rows (keys, value, copies).
 
@@ -225,7 +221,7 @@ def median_from_value_counts(
     prepared = counted.select(
         _group_struct(keys).alias(GROUP), F.col(value).cast("double").alias(VALUE), F.col(copies).alias(COPIES)
     )
-    medians = _median_from_counts(prepared, name, hot_values, slices, max_hot_groups)
+    medians = _median_from_counts(prepared, name, hot_values, slices)
     return _expand(medians, keys, [name])
 
 
@@ -249,7 +245,6 @@ def medians_of_stacked(
     scale: float | None = None,
     hot_values: int = HOT_VALUES,
     slices: int = SLICES,
-    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Exact medians from value counts keyed by ``struct(g, m)`` (see ``stacked_value_counts``).
 
@@ -260,7 +255,7 @@ def medians_of_stacked(
     # The filter reads the count column too, so it stays above the aggregate
     # that produced ``counted`` and other users of that aggregate share it.
     wanted = counted.where(F.when(F.col(COPIES) > 0, measure.isin(*measures)))
-    per_measure = _median_from_counts(wanted, "__median", hot_values, slices, max_hot_groups, scale)
+    per_measure = _median_from_counts(wanted, "__median", hot_values, slices, scale)
     return per_measure.groupBy(F.col(f"{GROUP}.g").alias(GROUP)).agg(
         *[F.max(F.when(measure == m, F.col("__median"))).alias(out) for m, out in measures.items()]
     )
@@ -274,7 +269,6 @@ def grouped_with_medians(
     output: list[str],
     hot_values: int = HOT_VALUES,
     slices: int = SLICES,
-    max_hot_groups: int = MAX_HOT_GROUPS,
 ) -> DataFrame:
     """Group ``frame`` by ``keys`` with ordinary ``measures`` and exact ``medians``.
 
@@ -286,7 +280,7 @@ def grouped_with_medians(
     stats = keyed.groupBy(GROUP).agg(*measures)
     if len(medians) == 1:
         (name, value), = medians.items()
-        median = _median_by_group(keyed, value, name, hot_values, slices, max_hot_groups)
+        median = _median_by_group(keyed, value, name, hot_values, slices)
     elif medians:
         # Several medians share one pipeline: each row is stacked once per
         # measure and the measure's name joins the group key, so the input is
@@ -301,7 +295,7 @@ def grouped_with_medians(
                 )
             ).alias("__stacked")
         ).select(F.col("__stacked." + GROUP).alias(GROUP), F.col("__stacked.v").alias("__input"))
-        per_measure = _median_by_group(stacked, F.col("__input"), "__median", hot_values, slices, max_hot_groups)
+        per_measure = _median_by_group(stacked, F.col("__input"), "__median", hot_values, slices)
         median = per_measure.groupBy(F.col(f"{GROUP}.g").alias(GROUP)).agg(
             *[F.max(F.when(F.col(f"{GROUP}.m") == n, F.col("__median"))).alias(n) for n in medians]
         )
@@ -333,16 +327,22 @@ def approx_quantiles(
 
     For a group of ``n`` non-NULL values the answer for fraction ``p`` is a value
     of the group whose rank lies within ``max(0.5, n / accuracy + 1)`` of
-    ``1 + p (n - 1)``; groups of up to 256 values get the exact nearest rank.
+    ``1 + p (n - 1)``.
     Memory per group is bounded by the sketch, not by the group size.
     ``measures`` are further aggregates computed in the same pass; their names
     follow the keys in the output.
     """
+    count = F.count(F.col(value)).alias("__n")
+    if set(fractions.values()) == {0.5}:
+        middle = F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy)
+        summary = frame.groupBy(*keys).agg(count, *measures, *[middle.alias(name) for name in fractions])
+        extra = [m for m in summary.columns if m not in (*keys, "__n", *fractions)]
+        counted = [F.col("__n").alias(count_name)] if count_name else []
+        return summary.select(*keys, *extra, *counted, *fractions)
     for fraction in fractions.values():
         if abs(fraction * GRID - round(fraction * GRID)) > 1e-12:
             raise ValueError(f"fraction {fraction} is not a multiple of 1/{GRID}")
     grid = [k / GRID for k in range(GRID + 1)]
-    count = F.count(F.col(value)).alias("__n")
     sketch = F.percentile_approx(F.col(value).cast("double"), grid, accuracy).alias("__grid")
     summary = frame.groupBy(*keys).agg(count, sketch, *measures)
     extra = [m for m in summary.columns if m not in (*keys, "__n", "__grid")]

@@ -125,15 +125,16 @@ def duplicate_key_audit(tables: dict[str, DataFrame], table_name=lambda t: t) ->
     for table, keys in TABLE_KEYS:
         frame = tables[table]
         present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        # Keys that repeat, found with a shuffle of the key columns only; whole
-        # rows are compared for those keys alone.
-        repeated = (
-            frame.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select(*keys)
+        # Only keys and a 128-bit digest of each row are shuffled.  Hashing skips
+        # NULLs, so the digest also covers which columns are NULL.
+        values = [*frame.columns, *[F.col(c).isNull() for c in frame.columns]]
+        digest = F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values))
+        versions = frame.where(present).groupBy(*keys, digest.alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
+        per_key = (
+            versions.groupBy(*keys)
+            .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
+            .where(F.col("copies") >= 2)
         )
-        candidates = frame.join(repeated, keys, "left_semi")
-        whole_row = F.struct(*[F.col(c) for c in frame.columns])
-        versions = candidates.groupBy(*keys, whole_row.alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
-        per_key = versions.groupBy(*keys).agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
         results.append(
             per_key.select(
                 F.lit(table_name(table)).alias("source_table"),

@@ -77,12 +77,6 @@ def layout_schema(mart: str) -> StructType:
     return StructType([StructField(n, _TYPES[t], True) for n, t in pairs])
 
 
-def layout_ddl(mart: str) -> str:
-    """Column definitions for ``CREATE TABLE``, e.g. ``l_orderkey BIGINT, ...``."""
-    names, types = LAYOUTS[mart]
-    return ", ".join(f"`{n}` {t.upper()}" for n, t in check_layout(mart, names, types))
-
-
 def layout_rows(layouts: dict[str, tuple[list[str], list[str]]] | None = None):
     """(mart, position, column_name, data_type) for every column of every mart.
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martwright.plans.layouts import LAYOUTS, MART_NAMES
 from martwright.plans.marts import MART_INPUTS, build_mart
-from martwright.sinks.catalog import drop_table, publish_table, source_fingerprints, table_property
+from martwright.sinks.catalog import publish_table, source_fingerprints, table_property
 from martwright.sinks.files import overwrite_parquet
 from martwright.sources.reader import SourceRoot, as_root, read_sources
 
@@ -61,9 +61,8 @@ class Target:
 
 
 def publish_mart(spark: SparkSession, mart: str, report: DataFrame, target: Target, fingerprint: str = "") -> DataFrame:
-    """Drop, overwrite and republish one mart; returns the published table."""
+    """Write one mart and publish it; returns the table.  If the write fails, the table before it stays."""
     names, types = LAYOUTS[mart]
-    drop_table(spark, target.database, mart)
     overwrite_parquet(report, target.folder(mart))
     properties = {FINGERPRINT_PROPERTY: fingerprint} if fingerprint else None
     return publish_table(spark, target.database, mart, target.folder(mart), names, types, properties)

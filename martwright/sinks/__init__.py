@@ -3,7 +3,6 @@
 from martwright.sinks.catalog import (
     PublishError,
     publish_table,
-    source_fingerprint,
     source_fingerprints,
     table_property,
 )
@@ -13,7 +12,6 @@ __all__ = [
     "PublishError",
     "overwrite_parquet",
     "publish_table",
-    "source_fingerprint",
     "source_fingerprints",
     "table_property",
 ]

@@ -9,8 +9,10 @@ table is created.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.plans.layouts import check_layout
 
@@ -86,29 +88,24 @@ def source_fingerprints(spark: SparkSession, groups: dict[str, list[str]]) -> di
     """A digest per entry of ``groups`` (name -> table paths) of the files under those paths.
 
     The digest covers file names, sizes and change times.  All paths are listed
-    in one job of the binary-file source with its content column pruned, so
-    this costs a directory listing, not a scan; only the listing reaches the
-    driver.
+    in one job of the binary-file source with its content column pruned, so this
+    costs a directory listing, not a scan, and one row per table reaches the driver.
     """
-    paths = sorted({p for members in groups.values() for p in members})
-    if not paths:
-        return {name: hashlib.sha256().hexdigest() for name in groups}
-    listing = (
-        spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
-    )
-    digests = {}
-    for name, members in groups.items():
-        digest = hashlib.sha256()
-        for path in sorted(members):
-            digest.update(path.encode())
-            stem = path.rstrip("/").split("://")[-1]
-            rows = sorted(r for r in listing if r["path"].split("://")[-1].startswith(stem))
-            for row in rows:
-                digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
-        digests[name] = digest.hexdigest()
-    return digests
-
-
-def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths``: their names, sizes and change times."""
-    return source_fingerprints(spark, {"all": paths})["all"]
+    paths = sorted({p.rstrip("/") for members in groups.values() for p in members})
+    tables = {}
+    if paths:
+        files = spark.read.format("binaryFile").load(paths)
+        place = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "^[^/]*:(//[^/]*)?(?=/)", "")
+        table = F.coalesce(*[F.when(place == p, i).when(place.startswith(f"{p}/"), i) for i, p in enumerate(map(_local_part, paths))])
+        digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        rows = files.groupBy(table.alias("table")).agg(F.count("*").alias("files"), digest.alias("digest")).collect()
+        tables = {paths[r["table"]]: f"{r['files']}|{r['digest']}" for r in rows if r["table"] is not None}
+    return {
+        name: hashlib.sha256("\n".join(f"{p}|{tables.get(p.rstrip('/'))}" for p in sorted(members)).encode()).hexdigest()
+        for name, members in groups.items()
+    }
+
+
+def _local_part(path: str) -> str:
+    """A path without its scheme and authority."""
+    return re.sub("^[^/]*:(//[^/]*)?(?=/)", "", path)

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
 def overwrite_parquet(frame: DataFrame, path: str) -> None:
-    """Write ``frame`` as Parquet to ``path``, replacing whatever the folder held.
+    """Write ``frame`` as Parquet and put it in the place of the folder ``path``.
 
-    A rerun therefore never duplicates or mixes rows, and writing fewer rows
-    leaves only those.  The replacement is not atomic: a write that fails midway
-    leaves the folder incomplete, which is why a report is published only after
-    its write returned and why a table is dropped before its folder is rewritten
-    (see ``martwright.plans.refresh``).  Rows are written in the frame's order.
+    The new report is written in full beside the old one.  Only then is the old
+    folder renamed, to ``<path>.before-<id>``, and the new one takes its name; a
+    write that fails leaves the old report as it was.  Older reports are kept
+    until someone removes them.  A rerun never duplicates or mixes rows, and rows
+    are written in the frame's order.
     """
-    frame.write.mode("overwrite").parquet(path)
+    path = path.rstrip("/")
+    mark = uuid.uuid4().hex[:12]
+    new = f"{path}.new-{mark}"
+    frame.write.parquet(new)
+    spark = frame.sparkSession
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(place) and not files.rename(place, jvm.org.apache.hadoop.fs.Path(f"{path}.before-{mark}")):
+        raise OSError(f"cannot set the report at {path} aside; the new one is at {new}")
+    if not files.rename(jvm.org.apache.hadoop.fs.Path(new), place):
+        raise OSError(f"cannot move the new report from {new} to {path}")
+    spark.catalog.refreshByPath(path)

@@ -116,17 +116,3 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 }
 
 SOURCE_TABLES = list(DECLARED)
-
-
-def declared_type(table: str, column: str) -> str:
-    for name, sql_type, _ in DECLARED[table]:
-        if name == column:
-            return sql_type
-    raise KeyError(f"{table}.{column} is not a declared column")
-
-
-def declared_kind(table: str, column: str) -> str:
-    for name, _, kind in DECLARED[table]:
-        if name == column:
-            return kind
-    raise KeyError(f"{table}.{column} is not a declared column")

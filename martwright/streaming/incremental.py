@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from martwright.functions.measures import cents, count_equal, mean_from_cents, sum_from_cents
 from martwright.operators.quantiles import median_from_value_counts
 from martwright.operators.sorting import sort_nulls_first
-from martwright.plans.layouts import LAYOUTS, SORT_KEYS
+from martwright.plans.layouts import LAYOUTS, SORT_KEYS, layout_schema
 from martwright.plans.marts import (
     ORDER_GROUP,
     combine_order_partials,
@@ -94,14 +94,26 @@ class MartStore:
         names, types = LAYOUTS[self.mart]
         return publish_table(spark, self.database, self.mart, self.version_path(version, "report"), names, types)
 
+    def publish_latest(self, spark: SparkSession) -> DataFrame:
+        """Publish the last complete version; an empty report if nothing was merged yet."""
+        version = self.latest(spark)
+        if version is None:
+            version = 0
+            overwrite_parquet(spark.createDataFrame([], layout_schema(self.mart)), self.version_path(version, "report"))
+        return self.publish(spark, version)
+
     def report(self, spark: SparkSession) -> DataFrame | None:
         version = self.latest(spark)
         return None if version is None else spark.read.parquet(self.version_path(version, "report"))
 
 
 def _already_merged(spark: SparkSession, store: MartStore, batch_id: str | list[str]) -> bool:
+    """Whether the batch is in the log; one of which only some names are there is refused."""
     names = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-    return bool(names) and store.merged_batches(spark, names) == set(names)
+    known = store.merged_batches(spark, names) if names else set()
+    if known and known != set(names):
+        raise ValueError(f"merged before: {sorted(known)}; merge only the rest of the batch")
+    return bool(known)
 
 
 # --- orders ---------------------------------------------------------------------------------

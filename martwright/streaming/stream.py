@@ -89,6 +89,9 @@ def start_mart_stream(
         if new:
             rows = batch.where(F.col("__file").isin(new)).drop("__file")
             merge(sorted(file_key(f) for f in new), rows)
+        else:
+            # The stop before this restart may have come between log and table.
+            store.publish_latest(spark)
 
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -97,19 +100,20 @@ def start_mart_stream(
 
 def merge_files(
     spark: SparkSession, source_path: str, store: MartStore, lookups: dict[str, DataFrame] | None = None
-) -> DataFrame | None:
+) -> DataFrame:
     """Merge the files of the table at ``source_path`` that the store has not merged yet.
 
     All new files form one batch and are logged by name, so rerunning after more
     files arrive (or after a failure) merges only what is missing, and a rerun
-    with nothing new changes nothing.  Returns the published mart (None when the
-    store is empty and the table has no files).
+    with nothing new changes nothing.  Returns the published mart.
     """
     merge = _merger(spark, store, lookups or {})
-    files = sorted(file_key(f) for f in spark.read.parquet(source_path).inputFiles())
-    done = store.merged_batches(spark, files) if files else set()
-    new = [f for f in files if f not in done]
+    rows = spark.read.parquet(source_path)
+    # Spelt as ``file_key`` spells it.
+    file = F.regexp_replace("_metadata.file_path", "^(\\w+):/(?!/)", "$1:///")
+    # Only the names of files that are new reach the driver.
+    found = rows.select(file.alias("batch")).distinct().join(store.log(spark), "batch", "left_anti").collect()
+    new = sorted(r["batch"] for r in found)
     if new:
-        return merge(new, spark.read.parquet(*new))
-    latest = store.latest(spark)
-    return None if latest is None else store.publish(spark, latest)
+        return merge(new, rows.where(file.isin(new)))
+    return store.publish_latest(spark)
