@@ -141,16 +141,17 @@ SPANS = "array<struct<start:long,end:long>>"
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Where documents repeat test items: one row per ``doc_id``.
+    """Where documents repeat test items: one row per document.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
-    Returns ``doc_id``, ``n_words``, ``spans`` (word positions, end exclusive,
-    inside any run of ``window`` words of an item, or inside a whole item that has
-    fewer words) and ``items`` (ids of the items concerned, as sorted strings).
+    Returns ``doc_id``, ``text_key`` (a hash of the text), ``n_words``, ``spans`` (word
+    positions, end exclusive, inside any run of ``window`` words of an item, or inside
+    a whole item that has fewer words) and ``items`` (ids of the items concerned, as
+    sorted strings).
 
     Null and empty texts have no words and match nothing; nor does an item
     without words.  Repeated items are all named.  An item without an id is not a
-    test item.  Rows with the same ``doc_id`` are reported as one.  The items are
+    test item.  Rows that agree in ``doc_id`` and text are reported as one.  The items are
     taken in blocks of a bounded number of words, and each block sees all documents.
     """
     tests = items.where("item_id is not null").select(
@@ -158,8 +159,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     )
     total = tests.select(F.sum(F.length("text") / 2)).first()[0] or 0
     blocks = int(total // ITEM_WORDS) + 1
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, spans {SPANS}, items array<string>"
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_words long, spans {SPANS}, items array<string>"
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def matched(block: int) -> DataFrame:
@@ -170,21 +171,21 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
             automaton = ItemAutomaton(shared.value, window)
             for batch in batches:
                 counts, spans, found = [], [], []
-                for text in batch.column(1):
+                for text in batch.column(2):
                     words = words_of(text.as_py())
                     where, which = automaton.matches(words)
                     counts.append(len(words))
                     spans.append([{"start": a, "end": b} for a, b in where])
                     found.append(sorted(which))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, spans_type), pa.array(found, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "spans", "items"],
+                    [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(spans, spans_type), pa.array(found, pa.list_(pa.string()))],
+                    ["doc_id", "text_key", "n_words", "spans", "items"],
                 )
 
         return texts.mapInArrow(scan, schema)
 
     found = reduce(DataFrame.unionAll, [matched(block) for block in range(blocks)])
-    return found.groupBy("doc_id").agg(
+    return found.groupBy("doc_id", "text_key").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -226,7 +227,10 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, coverag
     """
     found = find_passages(docs, items, window).where(F.size("spans") > 0)
     verdicts = found.select(
-        F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"), (covered_words("spans") >= coverage * F.col("n_words")).alias("_copy")
+        F.col("doc_id").alias("_id"),
+        F.col("text_key").alias("_key"),
+        F.col("spans").alias("_spans"),
+        (covered_words("spans") >= coverage * F.col("n_words")).alias("_copy"),
     )
 
     @F.pandas_udf("string")
@@ -239,7 +243,8 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, coverag
             dtype=object,
         )
 
-    rows = docs.select(F.struct("*").alias("_row")).join(verdicts, F.col("_row.doc_id") == F.col("_id"), "left")
+    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_row.text") == F.col("_key"))
+    rows = docs.select(F.struct("*").alias("_row")).join(verdicts, same, "left")
     hit = F.col("_spans").isNotNull()
     kept = rows.where(~F.coalesce("_copy", F.lit(False)))
     # Texts without a match are null on their way through Python.

@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
     ``piece`` (from 0), ``start`` and ``length`` of the piece in characters
     (the last piece without its end mark), ``sequence_id`` and ``position`` (from 0) in the sequence.
 
-    Pieces are dealt by a hash of ``doc_id`` into groups of about ``group_rows``
+    Pieces are dealt by a hash of id and text into groups of about ``group_rows``
     pieces, each packed on its own, longest piece first and then by id; no group
     grows with the data, and a source or a cluster with a third of all rows is
     spread over all groups.  Texts are copies when they agree in lower case with
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
     total = pieces.select(F.count("*")).first()[0]
     groups = max(1, -(-total // group_rows))
     # A piece that fills a sequence needs no search; packing it in a group costs nothing.
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(11)), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "piece", F.lit(11)), F.lit(groups)))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["taken", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)

@@ -143,8 +143,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The documents less all but the first (by ``doc_id``) of each near-duplicate group, all columns kept."""
-    groups = near_duplicates(docs, shingle, distance)
+    """The documents less all but the first (by ``doc_id``) of each near-duplicate group, all columns kept.
+
+    Rows that share an id are one document, of which one row stays.  A row without
+    an id goes by a hash of its text instead.
+    """
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    groups = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle, distance)
     later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
-    rows = docs.dropDuplicates(["doc_id"])
-    return rows.join(later, rows["doc_id"] == later["_later"], "left_anti")
+    rows = docs.select(own.alias("_own"), F.struct("*").alias("_row")).dropDuplicates(["_own"])
+    return rows.join(later, F.col("_own") == F.col("_later"), "left_anti").select("_row.*")

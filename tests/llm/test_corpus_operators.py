@@ -94,6 +94,17 @@ def test_passages_are_cut_out(spark, docs, texts):
     assert {i: t for i, t in after.items() if i != 5} == {i: t for i, t in enumerate(texts) if i != 5}
 
 
+def test_rows_that_lack_or_share_an_id_are_told_apart_by_their_text(spark, texts):
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[0]), (7, texts[2] + " " + texts[3]), (7, texts[4]), (8, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    item = " ".join(texts[3].split()[:20])
+    cleaned = remove_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    expected = [(i, t.replace(item + " ", "")) for i, t in rows]
+    assert sorted(map(str, map(tuple, cleaned.collect()))) == sorted(map(str, expected))
+    kept = first_of_each_group(docs.where("doc_id is null or doc_id > 7")).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts[:2])
+
+
 def test_quality_keeps_good_text(spark):
     good = [(i, invented(i, 80), "en") for i in range(40)]
     bad = [(100 + i, "".join(random.Random(i).choice("#$%XQZ{}|") for _ in range(300)), "en") for i in range(5)]
