@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
-from martwright.llm.tables import stored
+from martwright.llm.tables import broadcast_if_small, stored
 
 # Words are runs of anything but ASCII white space; A to Z become small letters.
 FOLD = bytes(32 if c in b" \t\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -150,6 +150,14 @@ def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) ->
     """
     own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     groups = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle, distance)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
-    rows = docs.select(own.alias("_own"), F.struct("*").alias("_row")).dropDuplicates(["_own"])
-    return rows.join(later, F.col("_own") == F.col("_later"), "left_anti").select("_row.*")
+    # Most rows are neither later copies nor repeated; those need no shuffle of their texts.
+    marks = stored(
+        groups.groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_later"), (F.count("*") > 1).alias("_again"))
+        .where("_later or _again"),
+        "copies",
+    )
+    rows = docs.select(own.alias("_own"), F.struct("*").alias("_row"))
+    marked = rows.join(broadcast_if_small(marks), F.col("_own") == F.col("_id"), "left")
+    repeated = marked.where("not _later").dropDuplicates(["_own"])
+    return marked.where("_id is null").select("_row.*").unionAll(repeated.select("_row.*"))
