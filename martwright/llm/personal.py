@@ -304,11 +304,14 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
 
 
 def train_on_sample(docs: DataFrame, sample: int) -> Tagger | None:
-    """A tagger trained on ``sample`` texts: those with the lowest hashes of their ids
+    """A tagger trained on ``sample`` texts: those with the lowest hashes of id and text
     among the ones of up to ``TRAINING_LENGTH`` characters that hold a digit or an @."""
     short = F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_LENGTH)
-    chosen = docs.where(short).select(F.xxhash64("doc_id").alias("order"), "text")
-    return train_tagger([row["text"] for row in chosen.orderBy("order", "text").limit(sample).collect()])
+    chosen = docs.where(short).select(F.xxhash64("doc_id", "text").alias("order"), "text")
+    # Hashes alone settle which texts these are, so that only they reach the driver.
+    last = chosen.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    rows = chosen.where(F.col("order") <= last).dropDuplicates(["order"]).collect()
+    return train_tagger([row["text"] for row in sorted(rows, key=lambda row: row["order"])])
 
 
 def find_personal_data(docs: DataFrame, sample: int = 1500) -> DataFrame:
