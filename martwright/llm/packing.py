@@ -84,7 +84,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
     A document takes its characters and one end mark, so an empty or null text
     takes one place.  A text longer than a sequence is cut into pieces; all but
     the last fill a sequence each.  Returns one row per piece: ``doc_id``,
-    ``piece`` (from 0), ``start`` and ``length`` of the piece in characters
+    ``text_key`` (a hash of the text), ``piece`` (from 0), ``start`` and ``length`` of the piece in characters
     (the last piece without its end mark), ``sequence_id`` and ``position`` (from 0) in the sequence.
 
     Pieces are dealt by a hash of id and text into groups of about ``group_rows``
@@ -99,6 +99,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
     rows = docs.select(
         "doc_id",
         F.col("source").cast("string").alias("source"),
+        F.xxhash64("text").alias("text_key"),
         F.xxhash64(folded).alias("cluster"),
         (F.length(text) + 1).cast("long").alias("size"),
     )
@@ -119,6 +120,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
         return pd.DataFrame(
             {
                 "doc_id": frame["doc_id"],
+                "text_key": frame["text_key"],
                 "piece": frame["piece"],
                 "start": frame["piece"] * capacity,
                 "length": frame["taken"] - last,
@@ -127,18 +129,21 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
             }
         )
 
-    schema = "doc_id long, piece long, start long, length long, sequence_id long, position long"
+    schema = "doc_id long, text_key long, piece long, start long, length long, sequence_id long, position long"
     return dealt.groupBy("group").applyInPandas(pack, schema)
 
 
 def packed_texts(docs: DataFrame, pieces: DataFrame, capacity: int = 8192) -> DataFrame:
-    """Add to each piece the text that it holds.  ``capacity`` is that of the packing."""
+    """Add to each piece the text that it holds.  ``capacity`` is that of the packing.
+
+    Rows that lack or share an id are told apart by their text.
+    """
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: [text[i : i + capacity] for i in range(0, len(text) + 1, capacity)])
 
-    texts = docs.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id"), F.posexplode(cut(F.coalesce("text", F.lit("")))).alias("piece", "text")
-    )
-    return pieces.join(texts, ["doc_id", "piece"], "left")
+    named = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = named.dropDuplicates(["_id", "_key"]).select("_id", "_key", F.posexplode(cut("text")).alias("_piece", "text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")) & (F.col("piece") == F.col("_piece"))
+    return pieces.join(texts, same, "left").drop("_id", "_key", "_piece")

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.tables import stored
+from martwright.llm.tables import broadcast_if_small, stored
 
 SAMPLE = 32
-NO_ID = -(1 << 63)  # stands for a null id
+LOWEST = -(1 << 63)
 CHUNK = 1 << 20
 POSITION_BITS = np.uint64((1 << 24) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -111,10 +111,12 @@ def _chunks(texts: list[bytes | None], length: int) -> Iterator[tuple[np.ndarray
 
 
 def _later(key: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether each row has an earlier one (by id, then start) with the same key here."""
+    """Whether each row has an earlier one (by id, then start) with the same key here.  Rows that agree in all are not earlier than each other."""
     order = np.lexsort((start, ids, key))
-    again = np.zeros(len(key), bool)
-    again[order[1:]] = key[order[1:]] == key[order[:-1]]
+    new = np.flatnonzero(np.r_[True, key[order[1:]] != key[order[:-1]]][: len(order)])
+    first = np.repeat(order[new], np.diff(new, append=len(order)))
+    again = np.empty(len(key), bool)
+    again[order] = (ids[order] != ids[first]) | (start[order] != start[first])
     return again
 
 
@@ -127,8 +129,8 @@ def _sampled(texts: DataFrame, length: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
-            for data, valid, numbers, offsets in _chunks(batch.column(1).to_pylist(), length):
+            ids, found = batch.column("key").to_numpy(), []
+            for data, valid, numbers, offsets in _chunks(batch.column("text").to_pylist(), length):
                 first, last, bucket, whole = stretches(data, valid, length)
                 found.append((bucket, whole, ids[numbers[first]], offsets[first], last - first))
             if found:
@@ -138,7 +140,7 @@ def _sampled(texts: DataFrame, length: int) -> DataFrame:
                 bucket = np.where(again, (doc.astype(np.uint64) + start.astype(np.uint64)) * MIX, bucket)
                 yield _emit(bucket, whole, doc, start * 256 + more * 2 + again)
 
-    return texts.mapInArrow(scan, "bucket long, whole long, doc_id long, place long")
+    return texts.mapInArrow(scan, "bucket long, whole long, key long, place long")
 
 
 def _single(marked: DataFrame, length: int) -> DataFrame:
@@ -146,8 +148,8 @@ def _single(marked: DataFrame, length: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
-            for text, doc, places in zip(batch.column(1), ids, batch.column(2)):
+            ids, found = batch.column("key").to_numpy(), []
+            for text, doc, places in zip(batch.column("text"), ids, batch.column("undecided")):
                 places = places.values.to_numpy()
                 text = text.as_py()
                 for start, more in zip((places // 256).tolist(), (places % 256 // 2).tolist()):
@@ -167,34 +169,33 @@ def _single(marked: DataFrame, length: int) -> DataFrame:
                 name = np.where(again, (doc.astype(np.uint64) + start.astype(np.uint64)) * MIX, name)
                 yield _emit(name, doc, start * 256 + again)
 
-    return marked.mapInArrow(scan, "name long, doc_id long, place long")
+    return marked.mapInArrow(scan, "name long, key long, place long")
 
 
 def repeated_starts(texts: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id`` and ``places`` of ``texts`` (``doc_id``, binary ``text``) where strings of ``length`` bytes start that also start earlier.
+    """``key`` and ``places`` of ``texts`` (``key``, binary ``text``) where strings of ``length`` bytes start that also start earlier.
 
-    A place is ``start * 256 + 2 * n`` for the ``n + 1`` starts from ``start`` on;
+    Rows with one key are copies of one document.  A place is ``start * 256 + 2 * n`` for the ``n + 1`` starts from ``start`` on;
     the lowest bit carries nothing.
     """
     settled = F.col("place") % 2 == 1
-    same = Window.partitionBy("bucket", "whole").orderBy("doc_id", "place")
-    ranked = _sampled(texts, length).repartition("bucket").withColumn("nth", F.when(settled, 2).otherwise(F.row_number().over(same)))
-    kinds = F.count_if(F.col("nth") == 1).over(Window.partitionBy("bucket"))
-    known = ranked.withColumn("open", (F.col("nth") == 1) & (kinds > 1)).where("open or nth > 1")
+    same = Window.partitionBy("bucket", "whole").orderBy("key", "place")
+    ranked = _sampled(texts, length).repartition("bucket").withColumn("nth", F.when(settled, 2).otherwise(F.rank().over(same)))
+    bucket = Window.partitionBy("bucket")
+    mixed = F.min("whole").over(bucket) != F.max("whole").over(bucket)
+    known = ranked.withColumn("open", (F.col("nth") == 1) & mixed).where("open or nth > 1")
     marks = stored(
-        known.groupBy("doc_id").agg(
-            F.collect_list(F.when(~F.col("open"), F.col("place"))).alias("places"),
-            F.collect_list(F.when(F.col("open"), F.col("place"))).alias("undecided"),
+        known.groupBy("key").agg(
+            F.collect_set(F.when(~F.col("open"), F.col("place"))).alias("places"),
+            F.collect_set(F.when(F.col("open"), F.col("place"))).alias("undecided"),
         ),
         "stretches",
     )
-    marked = texts.join(marks.where(F.size("undecided") > 0).select("doc_id", "undecided"), "doc_id")
-    order = Window.partitionBy("name").orderBy("doc_id", "place")
-    single = _single(marked, length).withColumn("nth", F.row_number().over(order)).where((F.col("nth") > 1) | settled)
-    starts = single.groupBy("doc_id").agg(F.collect_list(F.floor(F.col("place") / 256) * 256).alias("places"))
-    return (
-        marks.select("doc_id", "places").unionAll(starts).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    )
+    marked = texts.join(marks.where(F.size("undecided") > 0).select("key", "undecided"), "key")
+    order = Window.partitionBy("name").orderBy("key", "place")
+    single = _single(marked, length).withColumn("nth", F.rank().over(order)).where((F.col("nth") > 1) | settled)
+    starts = single.groupBy("key").agg(F.collect_set(F.floor(F.col("place") / 256) * 256).alias("places"))
+    return marks.select("key", "places").unionAll(starts).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def removed_runs(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,6 +207,17 @@ def removed_runs(places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return begin[new], np.append(end[new[1:] - 1], end[-1:])
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and binary ``text``; the key names one text and is the id where that does."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    name = F.xxhash64("doc_id", "text")
+    shared = texts.where("doc_id is not null").groupBy("doc_id").agg((F.min(name) != F.max(name)).alias("shared")).where("shared")
+    shared = broadcast_if_small(stored(shared.select(F.col("doc_id").alias("id"), "shared"), "shared_ids"))
+    plain = F.col("doc_id").isNotNull() & F.col("shared").isNull()
+    key = F.when(plain, F.col("doc_id")).otherwise(name.bitwiseOR(F.lit(LOWEST)))
+    return texts.join(shared, F.col("doc_id") == F.col("id"), "left").select(key.alias("key"), "doc_id", "text")
+
+
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Every document less each byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -214,30 +226,30 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``runs`` (start and end of each removed run, in
     bytes) and ``kept``, the remaining bytes; a cut may fall inside a character.  A
     null text is empty, and texts shorter than ``length`` stay whole.  ``doc_id`` is
-    a whole number that names one row; other columns are not read.  Strings are
-    compared by 64-bit hashes.
+    a whole number; other columns are not read.  Strings are compared by 64-bit hashes.
+
+    Rows that agree in id and text are one document, so neither loses anything to
+    the other.  Documents without an id, or with one that another text has too,
+    come before all others, in the order of a hash of both.
     """
-    # Without nulls, the joins of both passes deal out the texts alike, and Spark does it once.
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    texts = docs.select(key.alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = _keyed(docs)
     places = repeated_starts(texts, length)
     run = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs, kept, sizes = [], [], []
-            for text, where in zip(batch.column(1), batch.column(2)):
+            for text, where in zip(batch.column("text"), batch.column("places")):
                 text = text.as_py()
                 begin, end = removed_runs(where.values.to_numpy(), length) if where.is_valid else ((), ())
                 runs.append([{"start": a, "end": b} for a, b in zip(begin, end)])
                 kept.append(b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)])))
                 sizes.append(len(text))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(runs, run), pa.array(kept, pa.binary())],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(runs, run), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "runs", "kept"],
             )
 
-    cleaned = texts.join(places, "doc_id", "left").mapInArrow(
+    return texts.join(places, "key", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, runs array<struct<start:long,end:long>>, kept binary"
     )
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -22,10 +22,13 @@ SCORES_AT_ONCE = 1 << 21
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector``: every component times 256, rounded down.  Vectors that are null or hold a null or an unbounded component are left out."""
+    """``vec_id`` and ``vector``: every component times 256, rounded down.
+
+    Vectors that are null, have no id, or hold a null or an unbounded component are left out.
+    """
     parts = F.col("embedding").cast("array<double>")
     sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & sound).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select(
         "vec_id", F.transform(parts, lambda x: F.floor(x * 256).cast("double")).alias("vector")
     )
 
@@ -45,7 +48,9 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     vector counts as filled up with zeros), and ``queries`` tells which rows are
     queries.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties
     go to the smaller id, and a query with fewer than ``k`` partners gets them all.
-    Rows with the id of the query are not its partners.  An empty table gives no rows.
+    Rows with the id of the query are not its partners.  An id that comes several times
+    is asked once, with the lowest of its vectors, and each of its rows is a partner of
+    other queries.  An empty table gives no rows.
 
     Queries are taken in blocks of bounded size, each against all vectors.
     """
@@ -66,7 +71,7 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
 
 def _top_of_block(vectors: DataFrame, queries: DataFrame, width: int, most: int, k: int) -> DataFrame:
-    asked = queries.toPandas()
+    asked = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).toPandas()
     ids, matrix = asked["vec_id"].to_numpy(), _matrix(asked["vector"], width).T.copy()
     context = vectors.sparkSession.sparkContext
     low = np.full(len(ids), -most, np.int64)

@@ -163,6 +163,26 @@ def test_repeated_strings_match_a_plain_search(docs, texts):
         assert row["n_bytes"] == len(text)
 
 
+def test_rows_that_lack_or_share_an_id_lose_nothing_to_their_copies(spark, texts):
+    """Copies with one id stay; a text that comes under two ids stays once."""
+    long = texts[:5]
+    rows = [(None, long[0]), (None, long[0]), (None, long[1]), (7, long[2]), (7, long[2]), (8, long[3]), (8, long[4]), (9, long[2]), (10, None)]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in found)
+    assert kept == sorted((str(i), "" if i in (9, 10) else t) for i, t in rows)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("hot"))
+    packed = packed_texts(docs, pack_documents(docs, 100), 100).orderBy("position").collect()
+    assert sum(len(r["text"]) for r in packed) == sum(len(t or "") for _, t in rows)
+    assert all(len(r["text"]) == r["length"] for r in packed)
+
+
+def test_repeated_vectors_are_asked_once(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (1, [0.5]), (1, [0.5]), (2, [0.25]), (None, [9.0])]
+    found = top_scores(whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), F.col("vec_id") == 0, 2)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 32768), (0, 2, 1, 32768)]
+
+
 def test_top_scores_match_all_products(spark):
     draw = random.Random(3)
     rows = [(i, [draw.choice([-0.5, 0.25, 0.004]) for _ in range(4)]) for i in range(60)] + [(60, None), (61, [None, 1.0]), (62, [float("nan")])]
