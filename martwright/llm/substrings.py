@@ -214,7 +214,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     shared = texts.where("doc_id is not null").groupBy("doc_id").agg((F.min(name) != F.max(name)).alias("shared")).where("shared")
     shared = broadcast_if_small(stored(shared.select(F.col("doc_id").alias("id"), "shared"), "shared_ids"))
     plain = F.col("doc_id").isNotNull() & F.col("shared").isNull()
-    key = F.when(plain, F.col("doc_id")).otherwise(name.bitwiseOR(F.lit(LOWEST)))
+    # A key that is never null lets the joins of both passes deal out the texts alike, and Spark does it once.
+    key = F.coalesce(F.when(plain, F.col("doc_id")), name.bitwiseOR(F.lit(LOWEST)))
     return texts.join(shared, F.col("doc_id") == F.col("id"), "left").select(key.alias("key"), "doc_id", "text")
 
 
