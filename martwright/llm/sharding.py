@@ -34,13 +34,13 @@ def shuffle_into_shards(
 
     Row counts of the shards differ by at most one, and slots run from 0 without
     gaps.  ``size`` is the size of a row in bytes; buckets hold about
-    ``bucket_bytes``.  The order depends on the ids and the seed alone, so a task
-    that runs again deals its rows as before; rows with equal ids are ordered by
-    their text.  Rows keep all their columns, nulls included.
+    ``bucket_bytes``, also where many rows lack or share an id.  The order depends
+    on ids, texts and the seed alone, so a task that runs again deals its rows as
+    before.  Rows keep all their columns, nulls included.
     """
     total = docs.select(F.sum(size)).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets))
     counts = docs.groupBy(bucket.alias("bucket")).count()
     # One row per bucket: a running total over them places every bucket in the global order.
     offsets = counts.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("offset"))

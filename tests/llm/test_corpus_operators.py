@@ -119,6 +119,9 @@ def test_shards_are_even_and_complete(docs, texts):
     sizes = [sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(5)]
     assert all(slots == list(range(len(slots))) for slots in sizes)
     assert max(map(len, sizes)) - min(map(len, sizes)) <= 1
+    lost = shuffle_into_shards(docs.withColumn("doc_id", F.lit(None).cast("long")), F.lit(1000), shards=5, bucket_bytes=4000).collect()
+    assert sorted(map(str, (r["record"]["text"] for r in lost))) == sorted(map(str, texts))
+    assert len({(r["shard"], r["slot"]) for r in lost}) == len(texts)
 
 
 def test_fingerprints_within_reach_share_an_anchor():
