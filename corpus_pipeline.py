@@ -12,14 +12,15 @@ from martwright.llm.decontamination import remove_passages
 from martwright.llm.packing import pack_documents, packed_texts
 from martwright.llm.personal import mask_personal_data
 from martwright.llm.quality import judge_quality
-from martwright.llm.queries import trusted_documents
+from martwright.llm.queries import toxic_documents, trusted_documents
 from martwright.llm.simhash import first_of_each_group
 from martwright.llm.tables import broadcast_if_small, read_table, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that read like trusted text of their language."""
-    verdicts = judge_quality(docs, trusted_documents(read_table(spark, folder, "labels")))
+    """Documents that read like trusted, not like toxic text of their language."""
+    labels = read_table(spark, folder, "labels")
+    verdicts = judge_quality(docs, trusted_documents(labels), toxic_documents(labels))
     rejected = broadcast_if_small(verdicts.where("not keep").select(F.col("doc_id").alias("_rejected")))
     return docs.join(rejected, docs["doc_id"] == rejected["_rejected"], "left_anti")
 

@@ -1,8 +1,10 @@
-"""Judging documents by how well a model of trusted text predicts them.
+"""Judging documents by how well models of trusted and of toxic text predict them.
 
-The model is a character trigram model per language with interpolated, modified
-Kneser-Ney smoothing.  Its counts, their smoothing and the scoring of documents are
-joins on the n-gram, so no machine needs to hold a whole model.
+The model of trusted text is a character model per language with interpolated, modified
+Kneser-Ney smoothing.  That of toxic text starts from it and moves, context by context,
+towards what toxic documents have there, so little toxic text is enough to learn from.
+Counts, smoothing and the scoring of documents are joins on the n-gram, so no machine
+needs to hold a whole model.
 """
 
 from __future__ import annotations
@@ -13,9 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.ngrams import CLASSES, ORDER, count_ngrams
+from martwright.llm.ngrams import CLASSES, count_ngrams
 from martwright.llm.tables import broadcast_if_small, stored
 
+# Insults are a few characters in long normal prose; trigrams hardly tell them from it.
+ORDER = 4
+# So many characters of toxic text in a context weigh as much as the model of trusted text.
+PRIOR = 1000
+
 
 def document_ngrams(docs: DataFrame, keys: list[str]) -> DataFrame:
     """``gram`` and ``n`` of the texts, summed over rows of a batch that agree in the ``keys`` columns."""
@@ -26,7 +33,7 @@ def document_ngrams(docs: DataFrame, keys: list[str]) -> DataFrame:
             codes, kinds = pd.factorize(pd.MultiIndex.from_frame(frame[keys]))
             names = kinds.to_frame(index=False)
             names.columns = keys
-            for text, grams, counts in count_ngrams(frame["text"].tolist()):
+            for text, grams, counts in count_ngrams(frame["text"].tolist(), ORDER):
                 part = pd.DataFrame({"k": codes[text], "gram": grams, "n": counts})
                 if len(kinds) < len(frame):
                     part = part.groupby(["k", "gram"], as_index=False)["n"].sum()
@@ -64,7 +71,7 @@ def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
         joined = counts
     else:
         under = F.exp("lower_log_p")
-        lower = smoothed(lower, order - 1).select("lang", F.col("gram").alias("rest"), F.col("log_p").alias("lower_log_p"))
+        lower = smoothed(stored(lower, "ngrams"), order - 1).select("lang", F.col("gram").alias("rest"), F.col("log_p").alias("lower_log_p"))
         joined = counts.join(lower, ["lang", "rest"])
     joined = joined.join(contexts, ["lang", "context"]).join(F.broadcast(discounts), "lang")
     taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
@@ -73,42 +80,87 @@ def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
     return joined.select("lang", "gram", F.log(F.when(F.col("total") > 0, known).otherwise(under)).alias("log_p"))
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``trusted`` and ``perplexity`` per character of every document with text.
+def with_toxic_gain(model: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``gain``: how much likelier, as a logarithm, toxic text makes each n-gram of the model."""
+    counts = counts.select("lang", "gram", "toxic", F.floor(F.col("gram") / CLASSES).alias("context"))
+    totals = counts.groupBy("lang", "context").agg(F.sum("toxic").alias("total"))
+    gain = F.log((F.col("toxic") / F.exp("log_p") + PRIOR) / (F.col("total") + PRIOR))
+    return model.join(counts.join(totals, ["lang", "context"]), ["lang", "gram"]).select("lang", "gram", "log_p", gain.alias("gain"))
+
 
-    ``trusted`` lists, in ``doc_id``, the documents that the model learns from.
+def scores(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``trusted``, ``held_out``, ``perplexity`` per character and ``toxicity`` of every document with text.
+
+    ``trusted`` and ``toxic`` list, in ``doc_id``, the documents that the models learn
+    from; a document in both is toxic.  One in four trusted documents is held out.
     """
     texts = docs.where("text <> ''").select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    known = broadcast_if_small(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)))
-    flagged = texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    counts = (
-        document_ngrams(flagged, ["lang", "trusted"])
+    marks = trusted.select("doc_id", F.lit(False).alias("toxic")).unionAll(toxic.select("doc_id", F.lit(True)))
+    held_out = ~F.col("toxic") & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+    known = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("held_out", held_out)
+    flagged = texts.join(broadcast_if_small(known), "doc_id", "left").select(
+        "doc_id",
+        "lang",
+        "text",
+        F.coalesce(~F.col("toxic"), F.lit(False)).alias("trusted"),
+        F.coalesce("toxic", F.lit(False)).alias("toxic"),
+        F.coalesce("held_out", F.lit(False)).alias("held_out"),
+    )
+    learnt = F.when(F.col("toxic"), 2).when(F.col("trusted") & ~F.col("held_out"), 1).otherwise(0)
+    counts = stored(
+        document_ngrams(flagged.withColumn("learnt", learnt), ["lang", "learnt"])
         .groupBy("lang", "gram")
-        .agg(F.sum(F.when(F.col("trusted"), F.col("n")).otherwise(0)).alias("n"))
+        .agg(*(F.sum(F.when(F.col("learnt") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((1, "n"), (2, "toxic")))),
+        "ngrams",
     )
-    model = stored(smoothed(stored(counts, "ngrams")), "model")
+    model = stored(with_toxic_gain(smoothed(counts.select("lang", "gram", "n")), counts), "model")
     # Languages as numbers keep the rows of the large join narrow.
     number = F.xxhash64("lang")
     grams = document_ngrams(texts.select("doc_id", number.alias("lang"), "text"), ["doc_id", "lang"])
     scored = grams.join(broadcast_if_small(model.withColumn("lang", number)), ["lang", "gram"])
-    per_document = scored.groupBy("doc_id").agg(F.exp(-F.sum(F.col("n") * F.col("log_p")) / F.sum("n")).alias("perplexity"))
-    return per_document.join(flagged.select("doc_id", "lang", "trusted"), "doc_id")
+    sums = [F.sum(F.col("n") * F.col(name)).alias(name) for name in ("log_p", "gain")]
+    per_document = scored.groupBy("doc_id").agg(*sums, F.sum("n").alias("size"))
+    rows = flagged.groupBy("doc_id").agg(
+        F.min("lang").alias("lang"), F.max("trusted").alias("trusted"), F.max("held_out").alias("held_out"), F.count("*").alias("rows")
+    )
+    # The sum of the gains strays with the root of the length; repeated rows do not make a text longer.
+    toxicity = F.col("gain") / F.sqrt(F.col("size") * F.col("rows"))
+    return per_document.join(rows, "doc_id").select(
+        "doc_id", "lang", "trusted", "held_out", F.exp(-F.col("log_p") / F.col("size")).alias("perplexity"), toxicity.alias("toxicity")
+    )
+
 
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None, quantile: float = 0.99, slack: float = 1.5, spread: float = 2.33
+) -> DataFrame:
+    """Whether each document reads like trusted and not like toxic text.
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
-    """Whether each document reads like trusted text: ``doc_id``, ``perplexity``, ``limit``, ``keep``.
+    Returns ``doc_id``, ``perplexity``, ``limit``, ``toxicity``, ``toxicity_limit`` and ``keep``.
+    The limits of a language come from trusted documents that the models did not learn
+    from: the ``quantile`` of their perplexities, times ``slack``, so that the tail of
+    good text stays, and their mean toxicity plus ``spread`` standard deviations, which
+    about one in a hundred of them exceeds.  If none was held out, the perplexities of
+    all trusted ones serve; with fewer than two, toxicity has no limit.
 
-    The limit of a language is the ``quantile`` of the perplexities of its trusted
-    documents, times ``slack``, so that the tail of good text stays.  Documents without a
-    language are judged as one more language.  A language without trusted documents has
-    no limit, and its documents stay.  Null and empty texts have no perplexity and
-    are not kept.  Repeated rows are judged alike; rows that share an id but not
-    their text are judged together.  Other columns are not read.
+    Documents without a language are judged as one more language.  A language without
+    trusted documents has no limits, and its documents stay.  Null and empty texts have
+    no perplexity and are not kept.  Repeated rows are judged alike; rows that share an
+    id but not their text are judged together.  Other columns are not read.
     """
-    scores = stored(perplexities(docs, trusted).dropDuplicates(["doc_id"]), "perplexities")
-    limits = scores.where("trusted").groupBy("lang").agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")
+    toxic = trusted.limit(0) if toxic is None else toxic
+    scored = stored(scores(docs, trusted, toxic), "scores")
+    unseen = F.when(F.col("held_out"), F.col("toxicity"))
+    limits = scored.where("trusted").groupBy("lang").agg(
+        (
+            F.coalesce(
+                F.percentile_approx(F.when(F.col("held_out"), F.col("perplexity")), quantile, 10_000),
+                F.percentile_approx("perplexity", quantile, 10_000),
+            )
+            * slack
+        ).alias("limit"),
+        (F.avg(unseen) + spread * F.stddev(unseen)).alias("toxicity_limit"),
     )
-    judged = scores.join(F.broadcast(limits), "lang", "left").select("doc_id", "perplexity", "limit")
-    keep = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
+    judged = scored.join(F.broadcast(limits), "lang", "left").select("doc_id", "perplexity", "limit", "toxicity", "toxicity_limit")
+    within = [F.coalesce(F.col(a) <= F.col(b), F.lit(True)) for a, b in (("perplexity", "limit"), ("toxicity", "toxicity_limit"))]
+    keep = F.col("perplexity").isNotNull() & within[0] & within[1]
     return docs.select("doc_id").join(judged, "doc_id", "left").withColumn("keep", keep)

@@ -84,9 +84,15 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def toxic_documents(labels: DataFrame) -> DataFrame:
+    """The documents that people have marked as toxic."""
+    return labels.where("toxic = 1").select("doc_id")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity under a model of trusted text, and the verdict, for every document."""
-    return judge_quality(read_table(spark, folder, "documents"), trusted_documents(read_table(spark, folder, "labels")))
+    """Scores under models of trusted and of toxic text, and the verdict, for every document."""
+    labels = read_table(spark, folder, "labels")
+    return judge_quality(read_table(spark, folder, "documents"), trusted_documents(labels), toxic_documents(labels))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

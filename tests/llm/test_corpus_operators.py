@@ -113,6 +113,26 @@ def test_quality_keeps_good_text(spark):
     assert kept == {*range(40), 201}
 
 
+def test_quality_rejects_insults_in_normal_prose(spark):
+    """The insults are made up for the test, and so is the prose around them."""
+
+    def toxic(seed: int) -> str:
+        words = invented(seed, 150).split()
+        for at in range(0, 150, 30):
+            words[at] = ("blockhead", "numpty")[at // 30 % 2]
+        return " ".join(words)
+
+    rows = [*((i, invented(i, 150), "en") for i in range(200)), *((1000 + i, toxic(1000 + i), "en") for i in range(60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted, marked = docs.where("doc_id < 150").select("doc_id"), docs.where("doc_id between 1000 and 1039").select("doc_id")
+    kept = {r["doc_id"] for r in judge_quality(docs, trusted, marked).where("keep").collect()}
+    assert not kept & set(range(1040, 1060))
+    assert len(kept & set(range(150, 200))) >= 47
+    repeated = judge_quality(docs.unionAll(docs.where("doc_id = 160")), trusted, marked).where("doc_id = 160").collect()
+    alone = judge_quality(docs, trusted, marked).where("doc_id = 160").first()
+    assert [round(r["toxicity"], 9) for r in repeated] == [round(alone["toxicity"], 9)] * 2
+
+
 def test_shards_are_even_and_complete(docs, texts):
     rows = shuffle_into_shards(docs, F.lit(1000), shards=5, bucket_bytes=4000).collect()
     assert sorted(r["record"]["doc_id"] for r in rows) == list(range(len(texts)))
