@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.simhash import near_duplicates
+from martwright.llm.tables import broadcast_if_small, stored
+
 SCAN = 512
 
 
@@ -78,7 +81,26 @@ def fill_bins(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, ca
     )
 
 
-def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096) -> DataFrame:
+def joint_clusters(first: pd.Series, second: pd.Series) -> pd.Series:
+    """One number for all rows that agree in either column, directly or by way of other rows."""
+    joint = pd.Series(np.arange(len(first)), first.index)
+    while True:
+        wider = joint.groupby(first).transform("min").groupby(second).transform("min")
+        if wider.equals(joint):
+            return joint
+        joint = wider
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """The ``near_cluster`` of every document that has near copies, by a ``key`` of its id and text."""
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    groups = near_duplicates(keyed).select(F.col("doc_id").alias("key"), F.col("component_id").alias("near_cluster")).distinct()
+    groups = stored(groups, "near_copies")
+    shared = groups.groupBy("near_cluster").count().where("count > 1").select("near_cluster")
+    return groups.join(broadcast_if_small(shared), "near_cluster", "left_semi")
+
+
+def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096, near: DataFrame | None = None) -> DataFrame:
     """Assign every document to training sequences of ``capacity`` characters.
 
     A document takes its characters and one end mark, so an empty or null text
@@ -91,7 +113,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
     pieces, each packed on its own, longest piece first and then by id; no group
     grows with the data, and a source or a cluster with a third of all rows is
     spread over all groups.  Texts are copies when they agree in lower case with
-    white space folded.  A null source is a source of its own.  Repeated rows are
+    white space folded, or when ``near`` (from ``near_copies``) has them in one cluster;
+    leave it out for documents without near copies.  A null source is a source of its own.  Repeated rows are
     placed one by one, as copies.  Other columns of ``docs`` are not read.
     """
     text = F.coalesce("text", F.lit(""))
@@ -102,7 +125,10 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
         F.xxhash64("text").alias("text_key"),
         F.xxhash64(folded).alias("cluster"),
         (F.length(text) + 1).cast("long").alias("size"),
+        *([] if near is None else [F.xxhash64("doc_id", "text").alias("key")]),
     )
+    if near is not None:
+        rows = rows.join(broadcast_if_small(near), "key", "left").withColumn("near_cluster", F.coalesce("near_cluster", "key")).drop("key")
     full = F.floor((F.col("size") - 1) / capacity)
     pieces = rows.select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), full)).alias("piece")
@@ -114,7 +140,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, group_rows: int = 4096
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["taken", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
-        chosen = fill_bins(frame["taken"].to_numpy(), frame["source"], frame["cluster"], capacity)
+        clusters = joint_clusters(frame["cluster"], frame["near_cluster"]) if "near_cluster" in frame else frame["cluster"]
+        chosen = fill_bins(frame["taken"].to_numpy(), frame["source"], clusters, capacity)
         last = (frame["piece"] + 1) * capacity >= frame["size"]
         group = int(frame["group"].iloc[0])
         return pd.DataFrame(

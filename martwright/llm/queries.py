@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import covered_words, find_passages
 from martwright.llm.language import identify_languages, train_languages, with_rejection
-from martwright.llm.packing import pack_documents
+from martwright.llm.packing import near_copies, pack_documents
 from martwright.llm.personal import KINDS, find_personal_data
 from martwright.llm.quality import judge_quality
 from martwright.llm.sharding import shuffle_into_shards
@@ -20,7 +20,8 @@ from martwright.llm.webpages import extract_pages
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and the place in it of every piece of every document."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    return pack_documents(docs, near=near_copies(docs))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from martwright.llm.language import identify_languages, train_languages
 from martwright.llm.packing import fill_bins, pack_documents, packed_texts
 from martwright.llm.personal import KINDS, find_personal_data, luhn, mask_personal_data, tagged_spans, train_tagger
 from martwright.llm.quality import judge_quality
+from martwright.llm.queries import packed_documents
 from martwright.llm.sharding import shuffle_into_shards
 from martwright.llm.simhash import anchors, fingerprint, first_of_each_group, near_duplicates
 from martwright.llm.substrings import without_repeats
@@ -66,6 +67,16 @@ def test_packing_round_trip(docs, texts):
         assert "".join(r["text"] for r in rows if r["doc_id"] == i) == (text or "")
 
 
+def test_near_copies_do_not_share_a_sequence(spark, scratch):
+    texts = [invented(i // 2, 400) + " more" * (i % 2) for i in range(24)]
+    docs = spark.createDataFrame([(i, t, f"source {i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    group = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert len(set(group.values())) < 18
+    placed = [(r["sequence_id"], group[r["doc_id"]]) for r in packed_documents(spark, scratch).collect()]
+    assert len(placed) == len(set(placed)) == 24
+
+
 @pytest.mark.parametrize("window", [3, 10])
 def test_passages_match_a_plain_search(spark, docs, texts, window):
     items = [(1, " ".join(texts[0].split()[5:30]).upper()), (2, "word"), (3, " ".join(texts[5].split()[:12])), (4, None), (5, "!"), (6, texts[0])]
