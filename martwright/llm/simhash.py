@@ -145,15 +145,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents less all but the first (by ``doc_id``) of each near-duplicate group, all columns kept.
 
-    Rows that share an id are one document, of which one row stays.  A row without
-    an id goes by a hash of its text instead.
+    Rows that share an id are told apart by their text, so they all stay unless they
+    are near copies.  A row without an id takes its place by a hash of its text.
     """
-    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    own = F.xxhash64("doc_id", "text")
+    place = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     groups = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle, distance)
+    counted = groups.groupBy(F.col("doc_id").alias("_id"), "component_id").agg((F.count("*") > 1).alias("_again"))
+    counted = stored(counted, "groups")
+    places = docs.select(own.alias("_id"), place.alias("_place")).distinct()
+    first = counted.join(places, "_id").groupBy("component_id").agg(F.min_by("_id", F.struct("_place", "_id")).alias("_id"))
     # Most rows are neither later copies nor repeated; those need no shuffle of their texts.
     marks = stored(
-        groups.groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_later"), (F.count("*") > 1).alias("_again"))
+        counted.join(first.select("_id", F.lit(True).alias("_first")), "_id", "left")
+        .select("_id", F.col("_first").isNull().alias("_later"), "_again")
         .where("_later or _again"),
         "copies",
     )

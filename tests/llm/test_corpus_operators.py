@@ -177,6 +177,12 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r["doc_id"] for r in first_of_each_group(docs).collect()} == set(group)
 
 
+def test_different_texts_with_one_id_are_no_copies(spark, texts):
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (7, texts[1].upper()), (9, texts[1]), (3, texts[2]), (7, texts[2])]
+    kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"].lower()) for r in kept) == sorted([(7, texts[0]), (7, texts[1]), (3, texts[2])])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
