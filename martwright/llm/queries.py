@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import covered_words, find_passages
 from martwright.llm.language import identify_languages, train_languages, with_rejection
+from martwright.llm.lines import judge_lines, learn_lines
 from martwright.llm.packing import near_copies, pack_documents
 from martwright.llm.personal import KINDS, find_personal_data
 from martwright.llm.quality import judge_quality
@@ -123,3 +124,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size("base") - F.size(F.array_remove(kinds, F.lit(k).cast("long")))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     digest = F.sha2(listed("base").cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether its lines are mostly content."""
+    docs = read_table(spark, folder, "documents")
+    return judge_lines(docs, learn_lines(docs, read_table(spark, folder, "labels")))
