@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from martwright.plans import approx, audits, lookups, marts, ordering, statistics
+from martwright.plans import approx, audits, changes, lookups, marts, ordering, statistics, trends
 from martwright.plans.layouts import LAYOUTS, LayoutError, layout_rows
 from martwright.plans.refresh import Target, publish_mart, refresh_marts, summary_frame
 from martwright.session import scratch_folder
@@ -25,6 +25,7 @@ from martwright.sources.reader import SourceError, SourceRoot, as_root, read_sou
 from martwright.sources.reader import validate_sources as _validate
 from martwright.sources.schemas import DECLARED
 from martwright.streaming.incremental import MartStore
+from martwright.streaming.ranges import RangedStore
 from martwright.streaming.stream import merge_files, start_mart_stream
 
 
@@ -137,6 +138,14 @@ def orders_mart_incremental(spark: SparkSession, source: str | SourceRoot, targe
     )
 
 
+def parts_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Merge the offer files not merged before into the stored parts mart, as one batch."""
+    target = _fresh_target(spark, target)
+    part, supplier, nation = _read(spark, source, "part", "supplier", "nation")
+    lookups = {"part": part, "supplier": supplier, "nation": nation}
+    return merge_files(spark, as_root(source).path("partsupp"), RangedStore(**vars(_store(target, "parts", "incremental"))), lookups)
+
+
 def lineitems_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
     """Stream the order-line files into the lineitems mart until all present files are merged."""
     target = _fresh_target(spark, target)
@@ -442,6 +451,18 @@ def line_offer_audit(spark, source):
     return audits.line_offer_audit(lineitem, partsupp)
 
 
+def late_line_audit(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """Per ship month, order lines that arrived after lines of later months, and how late they came."""
+    arrivals = read_source(spark, source, "linearrival", ["la_orderkey", "la_linenumber", "la_arrived_at"])
+    lineitem = read_source(spark, source, "lineitem", ["l_orderkey", "l_linenumber", "l_shipdate"])
+    return audits.late_line_audit(arrivals, lineitem)
+
+
+def mart_source_freshness(spark: SparkSession, source: str | SourceRoot, target: Target) -> DataFrame:
+    """For each published mart and source table, whether the source has changed since the mart was built."""
+    return changes.mart_freshness(spark, target, changes.all_columns(spark, source), as_root(source).prefix)
+
+
 def quarantine_bad_lines(spark, source, folder: str | None = None) -> DataFrame:
     """Write clean order lines and quarantined ones to separate tables; return the quarantine."""
     folder = folder or scratch_folder(spark, "lineitem_quality")
@@ -455,6 +476,21 @@ def quarantine_bad_lines(spark, source, folder: str | None = None) -> DataFrame:
     return spark.read.parquet(f"{folder}/lineitem_quarantine")
 
 
+# --- trends ------------------------------------------------------------------------------
+
+
+def part_type_margin(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """Revenue, supply cost and margin of order lines per ship month and part type."""
+    columns = ["l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount", "l_shipdate"]
+    part, partsupp = _read(spark, source, "part", "partsupp")
+    return trends.part_type_margin(read_source(spark, source, "lineitem", columns), part, partsupp)
+
+
+def order_month_trend(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Publish the orders mart and follow its order values from month to month, per customer nation."""
+    return trends.order_month_trend(orders_mart(spark, source, target))
+
+
 # --- marts over tables whose shape differs from the sources' -----------------------------
 
 

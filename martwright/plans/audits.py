@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_text_kind, parse_date_text
+from martwright.plans.marts import calendar_date
 
 # Foreign-key relations among the sources:
 # (child table, child column, parent table, parent column).
@@ -215,3 +216,42 @@ def line_offer_audit(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(missing, F.col("__rows"))), F.lit(0)).alias("unmatched_rows"),
         F.count_if(missing).alias("unmatched_pairs"),
     )
+
+
+DAY_SECONDS = 86_400
+
+
+def late_line_audit(arrivals: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Per ship month: arrivals, those that came after lines of later months, and by how many days at most.
+
+    A line is late if an arrival with a smaller arrival time has a ship date in a later
+    month.  Arrivals without a line or a readable ship date are left out.
+
+    The latest ship date so far is a running maximum over the whole log.  It is taken in
+    two steps: within each day of arrival over (time, ship date) pairs, and over the
+    maxima of whole days.  The latter are one row per day of the log, the only rows that
+    meet in one task.
+    """
+    # Repeated lines are copies.
+    dates = lineitem.groupBy("l_orderkey", "l_linenumber").agg(F.max(calendar_date(lineitem, "l_shipdate")).alias("shipped"))
+    at = F.col("la_arrived_at")
+    dated = arrivals.join(
+        dates.where("shipped is not null"),
+        (F.col("la_orderkey") == F.col("l_orderkey")) & (F.col("la_linenumber") == F.col("l_linenumber")),
+    )
+    pairs = dated.groupBy(F.floor(at / DAY_SECONDS).alias("day"), "la_arrived_at", "shipped").agg(F.count(F.lit(1)).alias("rows"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = pairs.groupBy("day").agg(F.max("shipped").alias("latest")).select("day", F.max("latest").over(earlier_days).alias("before"))
+    earlier = Window.partitionBy("day").orderBy("la_arrived_at").rangeBetween(Window.unboundedPreceding, -1)
+    seen = pairs.withColumn("same_day", F.max("shipped").over(earlier)).join(days, "day")
+    latest = F.greatest("before", "same_day")
+    late = F.date_trunc("month", latest) > F.date_trunc("month", "shipped")
+    return (
+        seen.select("shipped", "rows", late.alias("late"), F.datediff(latest, "shipped").alias("behind"))
+        .groupBy(F.date_format("shipped", "yyyy-MM").alias("ship_month"))
+        .agg(
+            F.sum("rows").alias("arrivals"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("rows"))), F.lit(0)).alias("late_lines"),
+            F.max(F.when(F.col("late"), F.col("behind"))).alias("max_days_late"),
+        )
+    )

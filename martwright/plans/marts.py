@@ -274,8 +274,19 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
     distinct part keys are the part rows, sums are value times count -- and the
     medians are ranked from the same counts.
     """
+    return _finish("parts", parts_from_counts(offer_value_counts(partsupp, part, supplier, nation)))
+
+
+PARTS_GROUP = ["n_name", "p_type", "p_container"]
+
+
+def offer_value_counts(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame) -> DataFrame:
+    """How often each value of each measure occurs in each group of the part supply report.
+
+    Counts of two sets of offers combine by adding them, which is what an incremental
+    merge does.
+    """
     offers = offer_bridge(partsupp, part, supplier, nation)
-    keys = ["n_name", "p_type", "p_container"]
     measures = {
         "offer": F.lit(0).cast("long"),
         "part": F.col("p_partkey").cast("long"),
@@ -283,13 +294,17 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
         "retail": cents(F.col("p_retailprice")),
         "cost": cents(F.col("ps_supplycost")),
     }
-    counted = (
-        offers.select(F.explode(stacked_value_counts(F.struct(*[F.col(k) for k in keys]), measures)).alias("__s"))
+    return (
+        offers.select(F.explode(stacked_value_counts(F.struct(*PARTS_GROUP), measures)).alias("__s"))
         .select("__s.*")
         .where(F.col(VALUE).isNotNull())
         .groupBy(GROUP, VALUE)
         .agg(F.count(F.lit(1)).alias(COPIES))
     )
+
+
+def parts_from_counts(counted: DataFrame) -> DataFrame:
+    """The part supply report's columns from its value counts (unsorted)."""
     measure, value, copies = F.col(f"{GROUP}.m"), F.col(VALUE), F.col(COPIES)
 
     def of(name: str, expr: Column) -> Column:
@@ -308,8 +323,8 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
         F.max(of("cost", value)).alias("__cost_max"),
     )
     medians = medians_of_stacked(counted, {"retail": "mean_retailprice", "cost": "mean_supplycost"}, scale=100.0)
-    report = stats.join(medians, GROUP, "left").select(
-        *[F.col(f"{GROUP}.{k}").alias(k) for k in keys],
+    return stats.join(medians, GROUP, "left").select(
+        *[F.col(f"{GROUP}.{k}").alias(k) for k in PARTS_GROUP],
         "parts_count",
         mean_from_cents(F.col("__retail_cents"), F.col("__retail_n")).alias("avg_retailprice"),
         "size",
@@ -321,7 +336,6 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
         sum_from_cents(F.col("__cost_min")).alias("min_supplycost"),
         sum_from_cents(F.col("__cost_max")).alias("max_supplycost"),
     )
-    return _finish("parts", report)
 
 
 # Which source tables each mart reads, in the argument order of its function.

@@ -1,17 +1,16 @@
 """Rebuilding and publishing the five marts in one run.
 
-For each mart: drop its published table (so nothing points at a folder that is
-about to change), overwrite ``<target>/<mart>_report``, then publish
-``<database>.<mart>`` over it, recording a fingerprint of the source files in a
-table property.  Marts are independent: they run side by side from a thread
-pool in one Spark application, a failing mart does not stop the others, and the
-run raises :class:`RefreshError` after all were attempted.
-
-A resumed run skips a mart only when its table is published and its recorded
-fingerprint equals the current sources'; everything else (never started, stopped
-midway, or built from older sources) is rebuilt.  Because a table is dropped
-before its folder is touched and created only after the write returned, a
-published table always points at a complete folder.
+For each mart: write a new version below ``<target>/<mart>_report``, then let
+``<database>.<mart>`` point at it, recording a fingerprint of the source files in a
+table property.  Until then the table shows the version before.  Marts are
+independent: they run side by side from a thread pool in one Spark application, a
+failing mart does not stop the others, and the run raises :class:`RefreshError`
+after all were attempted.
+
+A resumed run skips a mart only when its table is published, shows the version it
+describes with all rows still there, and was built from the current sources;
+everything else (never started, stopped midway, damaged, or built from older
+sources) is rebuilt.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martwright.plans.layouts import LAYOUTS, MART_NAMES
 from martwright.plans.marts import MART_INPUTS, build_mart
-from martwright.sinks.catalog import publish_table, source_fingerprints, table_property
-from martwright.sinks.files import overwrite_parquet
+from martwright.sinks.catalog import source_fingerprints, table_property
+from martwright.sinks.versions import is_complete, point_table_at, write_version
 from martwright.sources.reader import SourceRoot, as_root, read_sources
 
 FINGERPRINT_PROPERTY = "martwright.source_fingerprint"
@@ -51,7 +50,7 @@ class RefreshError(RuntimeError):
 
 @dataclass(frozen=True)
 class Target:
-    """Where marts go: report folders under ``root`` and tables in ``database``."""
+    """Where marts go: report folders, each holding versions, under ``root`` and tables in ``database``."""
 
     root: str
     database: str
@@ -60,17 +59,27 @@ class Target:
         return f"{self.root.rstrip('/')}/{mart}_report"
 
 
-def publish_mart(spark: SparkSession, mart: str, report: DataFrame, target: Target, fingerprint: str = "") -> DataFrame:
-    """Write one mart and publish it; returns the table.  If the write fails, the table before it stays."""
+def publish_mart(
+    spark: SparkSession,
+    mart: str,
+    report: DataFrame,
+    target: Target,
+    fingerprint: str = "",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Write one mart as a new version and publish it; returns the table.
+
+    If the write fails, the table goes on showing the version before.
+    """
     names, types = LAYOUTS[mart]
-    overwrite_parquet(report, target.folder(mart))
-    properties = {FINGERPRINT_PROPERTY: fingerprint} if fingerprint else None
-    return publish_table(spark, target.database, mart, target.folder(mart), names, types, properties)
+    version = write_version(report, target.folder(mart))
+    properties = {FINGERPRINT_PROPERTY: fingerprint, **(properties or {})}
+    return point_table_at(spark, target.database, mart, version, names, types, properties)
 
 
 def _is_current(spark: SparkSession, mart: str, target: Target, fingerprint: str) -> bool:
     recorded = table_property(spark, target.database, mart, FINGERPRINT_PROPERTY)
-    return recorded is not None and recorded == fingerprint
+    return recorded == fingerprint and is_complete(spark, target.database, mart)
 
 
 def refresh_marts(
@@ -106,12 +115,14 @@ def refresh_from_tables(
     fingerprints: dict[str, str] | None = None,
     builders: dict | None = None,
     parallelism: int = 5,
+    properties: dict[str, dict[str, str]] | None = None,
 ) -> list[tuple[str, int | None, str]]:
     """Build, store and publish marts from already-read tables.
 
     ``tables`` maps source table names to DataFrames; ``builders`` may replace
     the report function of a mart (name -> callable taking ``tables``).
-    ``fingerprints`` identify the inputs of each mart for ``resume``.
+    ``fingerprints`` identify the inputs of each mart for ``resume``; ``properties`` are
+    further ones to store with its table.
     """
     marts = list(MART_NAMES if marts is None else marts)
     fingerprints = fingerprints or {}
@@ -124,7 +135,7 @@ def refresh_from_tables(
                 published = spark.table(f"`{target.database}`.`{mart}`")
             else:
                 build = builders.get(mart, lambda t, m=mart: build_mart(m, t))
-                published = publish_mart(spark, mart, build(tables), target, fingerprint)
+                published = publish_mart(spark, mart, build(tables), target, fingerprint, (properties or {}).get(mart))
             return mart, published.count(), "ok", None
         except Exception as error:  # one mart's failure must not stop the others
             return mart, None, "failed", error

@@ -73,15 +73,16 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
 
 
+def table_properties(spark: SparkSession, database: str, table: str) -> dict[str, str]:
+    """The properties of a published table; none when it is absent."""
+    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(f"{database}.{table}"):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()}
+
+
 def table_property(spark: SparkSession, database: str, table: str, key: str) -> str | None:
     """A table property of a published table, or None when table or key is absent."""
-    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(f"{database}.{table}"):
-        return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
-    for row in rows:
-        if row["key"] == key:
-            return row["value"]
-    return None
+    return table_properties(spark, database, table).get(key)
 
 
 def source_fingerprints(spark: SparkSession, groups: dict[str, list[str]]) -> dict[str, str]:
@@ -96,7 +97,7 @@ def source_fingerprints(spark: SparkSession, groups: dict[str, list[str]]) -> di
     if paths:
         files = spark.read.format("binaryFile").load(paths)
         place = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "^[^/]*:(//[^/]*)?(?=/)", "")
-        table = F.coalesce(*[F.when(place == p, i).when(place.startswith(f"{p}/"), i) for i, p in enumerate(map(_local_part, paths))])
+        table = F.coalesce(*[F.when(place == p, i).when(place.startswith(f"{p}/"), i) for i, p in enumerate(map(local_part, paths))])
         digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
         rows = files.groupBy(table.alias("table")).agg(F.count("*").alias("files"), digest.alias("digest")).collect()
         tables = {paths[r["table"]]: f"{r['files']}|{r['digest']}" for r in rows if r["table"] is not None}
@@ -106,6 +107,6 @@ def source_fingerprints(spark: SparkSession, groups: dict[str, list[str]]) -> di
     }
 
 
-def _local_part(path: str) -> str:
+def local_part(path: str) -> str:
     """A path without its scheme and authority."""
     return re.sub("^[^/]*:(//[^/]*)?(?=/)", "", path)

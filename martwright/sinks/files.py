@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 
-def overwrite_parquet(frame: DataFrame, path: str) -> None:
+def overwrite_parquet(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``frame`` as Parquet and put it in the place of the folder ``path``.
 
     The new report is written in full beside the old one.  Only then is the old
@@ -19,7 +19,7 @@ def overwrite_parquet(frame: DataFrame, path: str) -> None:
     path = path.rstrip("/")
     mark = uuid.uuid4().hex[:12]
     new = f"{path}.new-{mark}"
-    frame.write.parquet(new)
+    frame.write.parquet(new, partitionBy=partition_by)
     spark = frame.sparkSession
     jvm = spark.sparkContext._jvm
     place = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,4 +1,4 @@
-"""Declared layouts of the eight source tables and what the reports need of them.
+"""Declared layouts of the source tables and what the reports need of them.
 
 Keys are widened to 64 bits everywhere (feeds deliver large, sparse keys), money
 and rates are doubles, and dates arrive as strings.  A declared type is the type
@@ -93,6 +93,13 @@ DECLARED: dict[str, list[tuple[str, str, str]]] = {
         ("l_shipmode", "string", TEXT),
         ("l_comment", "string", TEXT),
     ],
+    # The log of arriving order lines; no report reads it.
+    "linearrival": [
+        ("la_arrivalkey", "bigint", INTEGER),
+        ("la_orderkey", "bigint", INTEGER),
+        ("la_linenumber", "int", INTEGER),
+        ("la_arrived_at", "bigint", INTEGER),
+    ],
 }
 
 # Columns the five reports read from each source table, in declared order.
@@ -115,4 +122,4 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
     ],
 }
 
-SOURCE_TABLES = list(DECLARED)
+SOURCE_TABLES = list(REQUIRED_COLUMNS)

@@ -107,7 +107,7 @@ class MartStore:
         return None if version is None else spark.read.parquet(self.version_path(version, "report"))
 
 
-def _already_merged(spark: SparkSession, store: MartStore, batch_id: str | list[str]) -> bool:
+def already_merged(spark: SparkSession, store: MartStore, batch_id: str | list[str]) -> bool:
     """Whether the batch is in the log; one of which only some names are there is refused."""
     names = [batch_id] if isinstance(batch_id, str) else list(batch_id)
     known = store.merged_batches(spark, names) if names else set()
@@ -133,7 +133,7 @@ def merge_orders_batch(
     a batch already logged is not merged again.
     """
     current = store.latest(spark)
-    if _already_merged(spark, store, batch_id):
+    if already_merged(spark, store, batch_id):
         return store.publish(spark, current)
     fresh = _keyed(orders_partials(orders, customer, nation), ORDER_GROUP)
     touched = fresh.select(KEY)
@@ -228,7 +228,7 @@ def merge_lineitems_batch(
     the old ones.  Other rows are carried over unchanged.
     """
     current = store.latest(spark)
-    if _already_merged(spark, store, batch_id):
+    if already_merged(spark, store, batch_id):
         return store.publish(spark, current)
     fresh = _keyed(_line_partials(lineitem), ["l_orderkey"])
     fresh_discounts = _keyed(_discount_counts(lineitem), ["l_orderkey"])

@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.reader import declared_schema, typed_frame
 from martwright.streaming.incremental import MartStore, merge_lineitems_batch, merge_orders_batch
+from martwright.streaming.ranges import merge_offers_batch
 
 # The source table each incrementally kept mart streams from.
-STREAMED_TABLE = {"orders": "orders", "lineitems": "lineitem"}
+STREAMED_TABLE = {"orders": "orders", "lineitems": "lineitem", "parts": "partsupp"}
 
 
 def _merger(
@@ -34,6 +35,9 @@ def _merger(
         )
     if store.mart == "lineitems":
         return lambda batch_id, rows: merge_lineitems_batch(spark, store, batch_id, typed_frame(rows, "lineitem"))
+    if store.mart == "parts":
+        fixed = [lookups[name] for name in ("part", "supplier", "nation")]
+        return lambda batch_id, rows: merge_offers_batch(spark, store, batch_id, typed_frame(rows, "partsupp"), *fixed)
     raise ValueError(f"mart {store.mart!r} is not kept incrementally")
 
 
