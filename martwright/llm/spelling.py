@@ -59,7 +59,7 @@ def _prefixes(words: DataFrame) -> DataFrame:
 
 
 def _edges(words: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The trie: ``node``, ``child``, the ``label`` between them, and whether a word ``ends`` at the child.
+    """The trie: ``node``, ``child``, the ``label`` between them, whether a word ``ends`` at the child, and the ``letters`` after it.
 
     ``words`` has ``id`` and ``word``.  A node has at most as many children as there are letters.
     """
@@ -73,11 +73,17 @@ def _edges(words: DataFrame, prefixes: DataFrame) -> DataFrame:
     edges = ways.where("to_node is not null").groupBy("node", F.col("to_node").alias("child")).agg(by)
     labelled = edges.join(words.withColumnRenamed("id", "_id"), F.col("by.id") == F.col("_id"))
     label = F.substring("word", F.col("by.place") + 1, F.col("by.to_place") - F.col("by.place"))
-    return labelled.select("node", "child", label.alias("label"), F.col("by.to_ends").alias("ends"))
+    edges = labelled.select("node", "child", label.alias("label"), F.col("by.to_ends").alias("ends"))
+    after = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_list(F.left("label", F.lit(1))), "").alias("letters"))
+    return edges.join(after, "child", "left").fillna("", ["letters"])
 
 
 def _step(states: DataFrame, below: DataFrame, by_letter: DataFrame) -> DataFrame:
-    """All states one edge further down; a state without an edit may spend it on the way."""
+    """All states one edge further down; a state without an edit may spend it on the way.
+
+    States that no edge can continue are left out, unless they end a word.  The edges of
+    a node are few, so they are hashed and the many states need not be sorted.
+    """
     rest, label = F.col("rest"), F.col("edge.label")
     size = F.length(label)
 
@@ -85,16 +91,22 @@ def _step(states: DataFrame, below: DataFrame, by_letter: DataFrame) -> DataFram
         left = F.substring(rest, count + 1, F.length(rest))
         return F.struct("id", left.alias("rest"), F.col("edge.child").alias("node"), F.lit(spent).alias("spent"), F.col("edge.ends").alias("ends"))
 
+    def goes_on(count: Column) -> Column:
+        # Past the end of the word the next letter is empty, which every text contains.
+        return F.contains("edge.letters", F.substring(rest, count + 1, F.lit(1))) & (F.col("edge.ends") | (F.length(rest) > count))
+
     def one_edit(count: Column) -> Column:
-        return (F.length(rest) >= count) & (F.levenshtein(F.left(rest, count), label, 1) == 1)
-
-    same = F.when(F.startswith(rest, label), after(size, False))
-    dropped = F.when(one_edit(size + 1), after(size + 1, True))
-    replaced = F.when(one_edit(size) & (F.left(rest, size) < label), after(size, True))
-    fresh = states.where("not spent").join(below, "node").select("id", "rest", F.explode("edges").alias("edge"))
-    fresh = fresh.select(F.explode(F.array_compact(F.array(same, dropped, replaced))).alias("state")).select("state.*")
-    spent = states.where("spent").withColumn("letter", F.left("rest", F.lit(1))).join(by_letter, ["node", "letter"])
-    spent = spent.where(F.startswith(rest, label)).select(after(size, True).alias("state")).select("state.*")
+        return goes_on(count) & (F.length(rest) >= count) & (F.levenshtein(F.left(rest, count), label, 1) == 1)
+
+    same = F.startswith(rest, label)
+    # The letter dropped is the last one, or the last ones agree.
+    dropped = (same | (F.substring(rest, size + 1, F.lit(1)) == F.right(label, F.lit(1)))) & one_edit(size + 1)
+    replaced = (F.left(rest, size) < label) & one_edit(size)
+    ways = F.array(F.when(same, after(size, False)), F.when(dropped, after(size + 1, True)), F.when(replaced, after(size, True)))
+    fresh = states.where("not spent").join(below.hint("shuffle_hash"), "node").select("id", "rest", F.explode("edges").alias("edge"))
+    fresh = fresh.select(F.explode(F.array_compact(ways)).alias("state")).select("state.*")
+    spent = states.where("spent").withColumn("letter", F.left("rest", F.lit(1))).join(by_letter.hint("shuffle_hash"), ["node", "letter"])
+    spent = spent.where(same & goes_on(size)).select(after(size, True).alias("state")).select("state.*")
     return fresh.unionByName(spent)
 
 
@@ -108,8 +120,8 @@ def one_edit_neighbours(words: DataFrame) -> DataFrame:
     words = words.select(F.xxhash64("word").alias("id"), "word")
     prefixes = stored(_prefixes(words), "prefixes")
     edges = stored(_edges(words, prefixes), "edges")
-    below = edges.groupBy("node").agg(F.collect_list(F.struct("child", "label", "ends")).alias("edges"))
-    by_letter = edges.select("node", F.left("label", F.lit(1)).alias("letter"), F.struct("child", "label", "ends").alias("edge"))
+    below = edges.groupBy("node").agg(F.collect_list(F.struct("child", "label", "ends", "letters")).alias("edges"))
+    by_letter = edges.select("node", F.left("label", F.lit(1)).alias("letter"), F.struct("child", "label", "ends", "letters").alias("edge"))
 
     states = words.select("id", F.col("word").alias("rest"), F.xxhash64(F.lit("")).alias("node"), F.lit(False).alias("spent"))
     pairs = words.select("id", F.col("id").alias("near")).limit(0)
