@@ -21,12 +21,15 @@ from martwright.plans.refresh import Target, publish_mart, refresh_marts, summar
 from martwright.session import scratch_folder
 from martwright.sinks.catalog import publish_table
 from martwright.sinks.files import overwrite_parquet
-from martwright.sources.reader import SourceError, SourceRoot, as_root, read_source, read_sources, scan_typed
+from martwright.sources.reader import SourceError, SourceRoot, as_root, read_source, read_sources, scan_typed, typed_frame
 from martwright.sources.reader import validate_sources as _validate
-from martwright.sources.schemas import DECLARED
+from martwright.sources.schemas import DECLARED, SOURCE_TABLES
+from martwright.streaming.arrivals import start_unique_arrivals, unique_arrivals
 from martwright.streaming.incremental import MartStore
 from martwright.streaming.ranges import RangedStore
-from martwright.streaming.stream import merge_files, start_mart_stream
+from martwright.streaming.stream import merge_files, merge_new_files, read_stream, start_mart_stream
+from martwright.streaming.summaries import add_orders
+from martwright.streaming.summaries import trailing_year_customers as summarised_years
 
 
 def _fresh_target(spark: SparkSession, target: Target | None) -> Target:
@@ -146,6 +149,28 @@ def parts_mart_incremental(spark: SparkSession, source: str | SourceRoot, target
     return merge_files(spark, as_root(source).path("partsupp"), RangedStore(**vars(_store(target, "parts", "incremental"))), lookups)
 
 
+def trailing_year_customers(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Add the orders files not summed up before to the monthly summaries, and estimate every trailing year from these."""
+    target = _fresh_target(spark, target)
+    customer, nation = _read(spark, source, "customer", "nation")
+    store = _store(target, "order_summaries", "incremental")
+    path = as_root(source).path("orders")
+    stored = merge_new_files(
+        spark, path, store, lambda files, rows: add_orders(spark, store, files, typed_frame(rows, "orders"), customer, nation)
+    )
+    if stored is None:
+        stored = add_orders(spark, store, [], read_source(spark, source, "orders").limit(0), customer, nation)
+    return summarised_years(stored)
+
+
+def unique_arrivals_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Stream the arrival log until all present files are read, passing on each line once in 90 days."""
+    root = f"{_fresh_target(spark, target).root.rstrip('/')}/unique_arrivals"
+    arrivals = read_stream(spark, as_root(source).path("linearrival"), "linearrival")
+    start_unique_arrivals(arrivals, root).awaitTermination()
+    return unique_arrivals(spark, root)
+
+
 def lineitems_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
     """Stream the order-line files into the lineitems mart until all present files are merged."""
     target = _fresh_target(spark, target)
@@ -458,6 +483,14 @@ def late_line_audit(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
     return audits.late_line_audit(arrivals, lineitem)
 
 
+def reconcile_marts_with_sources(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Publish all marts and compare their totals with those of the sources."""
+    target = _fresh_target(spark, target)
+    refresh_marts(spark, source, target)
+    published = {mart: spark.table(f"`{target.database}`.`{mart}`") for mart in marts.MART_INPUTS}
+    return audits.reconcile_marts(published, read_sources(spark, source, SOURCE_TABLES))
+
+
 def mart_source_freshness(spark: SparkSession, source: str | SourceRoot, target: Target) -> DataFrame:
     """For each published mart and source table, whether the source has changed since the mart was built."""
     return changes.mart_freshness(spark, target, changes.all_columns(spark, source), as_root(source).prefix)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_text_kind, parse_date_text
+from martwright.functions.measures import exact_sum
 from martwright.plans.marts import calendar_date
 
 # Foreign-key relations among the sources:
@@ -218,6 +219,42 @@ def line_offer_audit(lineitem: DataFrame, partsupp: DataFrame) -> DataFrame:
     )
 
 
+def _total(frame: DataFrame, column: str) -> Column:
+    """The exact total of a column, null without input; counts of rows are whole numbers."""
+    return exact_sum(F.col(column)) if frame.schema[column].dataType.simpleString() == "double" else F.sum(column)
+
+
+def reconcile_marts(marts: dict[str, DataFrame], sources: dict[str, DataFrame]) -> DataFrame:
+    """Totals of the published marts beside those of the sources they were built from.
+
+    They differ where repeated rows of a source multiply others in a mart's joins.  Money
+    is summed in whole cents.  Source totals are taken by plain scans of one or two
+    columns, not observed while the marts are built: a task that runs again would count twice there.
+    """
+    lineitem, orders = sources["lineitem"], sources["orders"]
+    offers = sources["partsupp"].groupBy("ps_partkey").agg(F.count(F.lit(1)).alias("offers"))
+    sizes = offers.join(sources["part"], F.col("ps_partkey") == F.col("p_partkey")).select((F.col("offers") * F.col("p_size")).alias("size"))
+    rows, distinct = F.count(F.lit(1)), F.count_distinct
+    compared = [
+        ("lineitems", {"lines": "count", "value": "sum_extendprice"}, lineitem, [rows, _total(lineitem, "l_extendedprice")]),
+        ("orders", {"orders": "orders_count", "value": "sum_order_price"}, orders, [rows, _total(orders, "o_totalprice")]),
+        ("customers", {"customers": "unique_customers_count"}, sources["customer"], [distinct("c_custkey")]),
+        ("suppliers", {"suppliers": "unique_supplers_count"}, sources["supplier"], [distinct("s_suppkey")]),
+        ("parts", {"size": "size"}, sizes, [F.sum("size")]),
+    ]
+
+    def totals(frame: DataFrame, mart: str, values: dict[str, Column], name: str) -> DataFrame:
+        known = [F.struct(F.lit(m).alias("measure"), F.coalesce(v.cast("double"), F.lit(0.0)).alias(name)) for m, v in values.items()]
+        return frame.agg(F.array(*known).alias("all")).select(F.lit(mart).alias("mart"), F.inline("all"))
+
+    both = []
+    for mart, columns, source, found in compared:
+        stored = totals(marts[mart], mart, {m: _total(marts[mart], c) for m, c in columns.items()}, "mart_total")
+        both.append(stored.join(totals(source, mart, dict(zip(columns, found)), "source_total"), ["mart", "measure"]))
+    agrees = F.round(F.col("mart_total") * 100) == F.round(F.col("source_total") * 100)
+    return reduce(DataFrame.unionByName, both).withColumn("agrees", agrees)
+
+
 DAY_SECONDS = 86_400
 
 

@@ -58,6 +58,15 @@ def _stream_location(spark: SparkSession, source_path: str) -> tuple[str, str |
     return source_path, None
 
 
+def read_stream(spark: SparkSession, source_path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+    """The files of a source table as a stream, oldest first, under the table's declared columns."""
+    folder, name_filter = _stream_location(spark, source_path)
+    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
+    return reader.parquet(folder)
+
+
 def start_mart_stream(
     spark: SparkSession,
     source_path: str,
@@ -75,12 +84,8 @@ def start_mart_stream(
     files as they land.
     """
     merge = _merger(spark, store, lookups or {})
-    table = STREAMED_TABLE[store.mart]
-    folder, name_filter = _stream_location(spark, source_path)
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    rows = reader.parquet(folder).withColumn("__file", F.col("_metadata.file_path"))
+    rows = read_stream(spark, source_path, STREAMED_TABLE[store.mart], files_per_batch)
+    rows = rows.withColumn("__file", F.col("_metadata.file_path"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch is logged by the files it holds (at most ``files_per_batch``),
@@ -111,13 +116,18 @@ def merge_files(
     files arrive (or after a failure) merges only what is missing, and a rerun
     with nothing new changes nothing.  Returns the published mart.
     """
-    merge = _merger(spark, store, lookups or {})
+    merged = merge_new_files(spark, source_path, store, _merger(spark, store, lookups or {}))
+    return store.publish_latest(spark) if merged is None else merged
+
+
+def merge_new_files(
+    spark: SparkSession, source_path: str, store: MartStore, merge: Callable[[list[str], DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Call ``merge`` with the names and rows of the files that the store's log lacks; None if there are none."""
     rows = spark.read.parquet(source_path)
     # Spelt as ``file_key`` spells it.
     file = F.regexp_replace("_metadata.file_path", "^(\\w+):/(?!/)", "$1:///")
     # Only the names of files that are new reach the driver.
     found = rows.select(file.alias("batch")).distinct().join(store.log(spark), "batch", "left_anti").collect()
     new = sorted(r["batch"] for r in found)
-    if new:
-        return merge(new, rows.where(file.isin(new)))
-    return store.publish_latest(spark)
+    return merge(new, rows.where(file.isin(new))) if new else None
