@@ -263,6 +263,24 @@ def test_main_text_of_pages(spark):
     assert [r["n_chars"] for r in extract_pages(rows).orderBy("page_id").collect()] == [len(main_text(page)), 0, 0]
 
 
+def test_pages_without_telling_names_are_cut_by_their_smoothed_ratios(monkeypatch):
+    """A lone long line between menus is no content; short lines among long ones are."""
+    menu = "<div>" + "".join(f"<div><a href=x>Link {i}</a></div>" for i in range(8)) + "</div>"
+    lone = "<div><div>Made-up notice of a hundred letters and more that stands alone between two lists of links here.</div></div>"
+    long = "<p>" + "A sentence of the text that goes on for a while. " * 5
+    page = f"<body>{menu}{lone}{menu}<div><p>Short start.{long * 3}<p>Short.{long * 3}<p>The end.</div>{menu}"
+    found = main_text(page).split("\n")
+    assert (len(found), found[0], found[-1]) == (9, "Short start.", "The end.")
+    monkeypatch.setattr("martwright.llm.webpages.SPREAD", 0.01)
+    assert "notice" in main_text(page)
+
+
+def test_open_heads_and_telling_parts_of_names_lose_no_text():
+    assert main_text("<html><head><title>T</title><meta charset=x><body><p>All of the text.") == "All of the text."
+    assert main_text("<head><title>T</title>Text right after.") == "Text right after."
+    assert main_text("<article><p class='search-results-study'>On search.</p><p class='lead ad'>Buy</p><div class=ad-box>Buy</div></article>") == "On search."
+
+
 def private_text(seed: int) -> tuple[str, str]:
     """A text with one made-up address or number, and that piece."""
     draw = random.Random(seed)
