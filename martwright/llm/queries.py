@@ -11,12 +11,13 @@ from martwright.llm.lines import judge_lines, learn_lines
 from martwright.llm.packing import near_copies, pack_documents
 from martwright.llm.personal import KINDS, find_personal_data
 from martwright.llm.quality import judge_quality
-from martwright.llm.sharding import shuffle_into_shards
+from martwright.llm.sharding import shuffle_into_shards, write_shards
 from martwright.llm.simhash import near_duplicates
 from martwright.llm.substrings import without_repeats
 from martwright.llm.tables import read_table
 from martwright.llm.topk import top_scores, whole_vectors
 from martwright.llm.webpages import extract_pages
+from martwright.session import scratch_folder
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +42,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document in a global shuffle into 24 even shards."""
+    """The shard and slot of every document, from the files of a global shuffle into 24 even shards."""
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + 8
     shuffled = shuffle_into_shards(read_table(spark, folder, "documents"), size)
+    shuffled = write_shards(shuffled, scratch_folder(spark, "shards"))
     text = F.coalesce("record.text", F.lit(""))
     return shuffled.select(
         "record.doc_id",

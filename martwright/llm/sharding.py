@@ -65,6 +65,11 @@ def shuffle_into_shards(
     return dealt.groupBy("bucket").applyInArrow(shuffle, schema)
 
 
-def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write the records below ``path``, one folder per shard, each with its slots."""
+def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
+    """Write the records below ``path``, one folder per shard, each with its slots, and read them back.
+
+    A task writes a file to every shard: let a task's share of the data, and with it the
+    files, grow with the number of shards.
+    """
     shuffled.write.partitionBy("shard").parquet(path)
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)

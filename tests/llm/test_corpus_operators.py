@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from martwright.llm.packing import fill_bins, pack_documents, packed_texts
 from martwright.llm.personal import KINDS, find_personal_data, luhn, mask_personal_data, tagged_spans, train_tagger
 from martwright.llm.quality import judge_quality
 from martwright.llm.queries import packed_documents
-from martwright.llm.sharding import shuffle_into_shards
+from martwright.llm.sharding import shuffle_into_shards, write_shards
 from martwright.llm.simhash import anchors, fingerprint, first_of_each_group, near_duplicates
 from martwright.llm.substrings import without_repeats
 from martwright.llm.topk import top_scores, whole_vectors
@@ -155,6 +156,13 @@ def test_shards_are_even_and_complete(docs, texts):
     assert len({(r["shard"], r["slot"]) for r in lost}) == len(texts)
 
 
+def test_written_shards_hold_the_shuffled_records(docs, scratch):
+    shuffled = shuffle_into_shards(docs, F.lit(1000), shards=3, bucket_bytes=4000)
+    found = write_shards(shuffled, f"{scratch}/shards").collect()
+    assert sorted(found, key=str) == sorted(shuffled.collect(), key=str)
+    assert sorted(name for name in os.listdir(f"{scratch}/shards") if name.startswith("shard=")) == ["shard=0", "shard=1", "shard=2"]
+
+
 def test_fingerprints_within_reach_share_an_anchor():
     draw = random.Random(2)
     for _ in range(40):
