@@ -72,4 +72,4 @@ def write_shards(shuffled: DataFrame, path: str) -> DataFrame:
     files, grow with the number of shards.
     """
     shuffled.write.partitionBy("shard").parquet(path)
-    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path)
+    return shuffled.sparkSession.read.schema(shuffled.schema).parquet(path).select(shuffled.columns)
