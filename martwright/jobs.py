@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from martwright.plans import approx, audits, changes, lookups, marts, ordering, statistics, trends
+from martwright.plans import approx, audits, changes, lookups, marts, operations, ordering, statistics, trends
 from martwright.plans.layouts import LAYOUTS, LayoutError, layout_rows
 from martwright.plans.refresh import Target, publish_mart, refresh_marts, summary_frame
 from martwright.session import scratch_folder
@@ -81,6 +81,14 @@ def refresh_all_marts(spark: SparkSession, source: str | SourceRoot, target: Tar
     return summary_frame(spark, refresh_marts(spark, source, _fresh_target(spark, target)))
 
 
+def refresh_from_base_folder(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
+    """Rebuild and publish all five marts, and list the source tables read: name, location below the base folder, rows."""
+    root = as_root(source)
+    refresh_marts(spark, root, _fresh_target(spark, target))
+    rows = [(t, f"{root.prefix}{t}{root.suffix}", spark.read.parquet(root.path(t)).count()) for t in SOURCE_TABLES]
+    return spark.createDataFrame(rows, "source_table string, location string, source_rows long")
+
+
 def resume_refresh_after_stop(
     spark: SparkSession, source: str | SourceRoot, target: Target | None = None
 ) -> DataFrame:
@@ -524,6 +532,36 @@ def order_month_trend(spark: SparkSession, source: str | SourceRoot, target: Tar
     return trends.order_month_trend(orders_mart(spark, source, target))
 
 
+def supplier_scorecard(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """Per supplier on file, late and returned order lines and their value."""
+    columns = ["l_suppkey", "l_extendedprice", "l_returnflag", "l_commitdate", "l_receiptdate"]
+    return operations.supplier_scorecard(read_source(spark, source, "supplier"), read_source(spark, source, "lineitem", columns))
+
+
+def open_demand_by_offer(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """Quantity on open order lines against what each supplier, and others, have of the part."""
+    columns = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_linestatus"]
+    offers = read_source(spark, source, "partsupp", ["ps_partkey", "ps_suppkey", "ps_availqty"])
+    return operations.open_demand_by_offer(read_source(spark, source, "lineitem", columns), offers)
+
+
+def goods_in_transit(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """Order lines shipped but not yet received, and their value, per ship mode and day."""
+    columns = ["l_orderkey", "l_linenumber", "l_extendedprice", "l_shipdate", "l_receiptdate", "l_shipmode"]
+    return operations.goods_in_transit(read_source(spark, source, "lineitem", columns))
+
+
+def customer_cohort_retention(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """How many customers of each first-order month order again in each later month."""
+    return operations.customer_cohort_retention(read_source(spark, source, "orders"))
+
+
+def part_types_bought_together(spark: SparkSession, source: str | SourceRoot) -> DataFrame:
+    """Part types that are ordered together, and how much more often than by chance."""
+    lineitem = read_source(spark, source, "lineitem", ["l_orderkey", "l_partkey"])
+    return operations.part_types_bought_together(lineitem, read_source(spark, source, "part"))
+
+
 # --- marts over tables whose shape differs from the sources' -----------------------------
 
 
