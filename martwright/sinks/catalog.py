@@ -25,7 +25,7 @@ def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -56,11 +56,11 @@ def publish_table(
     columns = ", ".join(f"{_quote(n)} {t.upper()}" for n, t in pairs)
     props = ""
     if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items()) + ")"
+        props = " TBLPROPERTIES (" + ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in properties.items()) + ")"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     name = qualified(database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(path)}{props}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_literal(path)}{props}")
     # Cached file listings of an earlier table over the same folder go stale
     # when the folder is overwritten.
     spark.sql(f"REFRESH TABLE {name}")

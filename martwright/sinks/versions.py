@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.layouts import check_layout
-from martwright.sinks.catalog import PublishError, _literal, local_part, publish_table, qualified, table_properties
+from martwright.sinks.catalog import PublishError, local_part, publish_table, qualified, sql_literal, table_properties
 
 VERSION, ROWS, BEFORE = "martwright.version", "martwright.rows", "martwright.version_before"
 
@@ -61,8 +61,8 @@ def point_table_at(
     name = qualified(database, table)
     if now is None or [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields] != pairs:
         return publish_table(spark, database, table, path, names, types, described)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(f'{_literal(k)} = {_literal(v)}' for k, v in described.items())})")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(f'{sql_literal(k)} = {sql_literal(v)}' for k, v in described.items())})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(path)}")
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 

@@ -29,7 +29,9 @@ def rows_of(frame):
 
 
 def test_readers_always_find_a_version_and_can_go_back(spark, target):
-    show = lambda path: point_table_at(spark, target.database, "t", path, ["id"], ["bigint"])
+    def show(path):
+        return point_table_at(spark, target.database, "t", path, ["id"], ["bigint"])
+
     first, second = (write_version(spark.range(n), f"{target.root}/t") for n in (3, 5))
     assert first < second
     assert show(first).count() == 3 and is_complete(spark, target.database, "t")
