@@ -26,6 +26,7 @@ from martwright.sources.reader import validate_sources as _validate
 from martwright.sources.schemas import DECLARED, SOURCE_TABLES
 from martwright.streaming.arrivals import start_unique_arrivals, unique_arrivals
 from martwright.streaming.incremental import MartStore
+from martwright.streaming.lines import BlockStore
 from martwright.streaming.ranges import RangedStore
 from martwright.streaming.stream import merge_files, merge_new_files, read_stream, start_mart_stream
 from martwright.streaming.summaries import add_orders
@@ -134,7 +135,7 @@ def _store(target: Target, mart: str, kind: str) -> MartStore:
 def lineitems_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
     """Merge the order-line files not merged before into the stored lineitems mart, as one batch."""
     target = _fresh_target(spark, target)
-    return merge_files(spark, as_root(source).path("lineitem"), _store(target, "lineitems", "incremental"))
+    return merge_files(spark, as_root(source).path("lineitem"), BlockStore(**vars(_store(target, "lineitems", "incremental"))))
 
 
 def orders_mart_incremental(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
@@ -182,7 +183,7 @@ def unique_arrivals_stream(spark: SparkSession, source: str | SourceRoot, target
 def lineitems_mart_stream(spark: SparkSession, source: str | SourceRoot, target: Target | None = None) -> DataFrame:
     """Stream the order-line files into the lineitems mart until all present files are merged."""
     target = _fresh_target(spark, target)
-    store = _store(target, "lineitems", "stream")
+    store = BlockStore(**vars(_store(target, "lineitems", "stream")))
     query = start_mart_stream(spark, as_root(source).path("lineitem"), store, f"{store.root}/_checkpoint")
     query.awaitTermination()
     return store.publish_latest(spark)

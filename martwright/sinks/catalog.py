@@ -21,7 +21,7 @@ class PublishError(ValueError):
     """The stored folder does not match the layout it is published under."""
 
 
-def _quote(identifier: str) -> str:
+def quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
@@ -30,7 +30,7 @@ def sql_literal(text: str) -> str:
 
 
 def qualified(database: str, table: str) -> str:
-    return f"{_quote(database)}.{_quote(table)}"
+    return f"{quote(database)}.{quote(table)}"
 
 
 def publish_table(
@@ -53,13 +53,13 @@ def publish_table(
     found = [(f.name, f.dataType.simpleString()) for f in stored.fields]
     if found != [(n, t.lower()) for n, t in pairs]:
         raise PublishError(f"{path} holds columns {found}, not the layout {pairs} of {table}")
-    columns = ", ".join(f"{_quote(n)} {t.upper()}" for n, t in pairs)
+    columns = ", ".join(f"{quote(n)} {t.upper()}" for n, t in pairs)
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"{sql_literal(k)} = {sql_literal(v)}" for k, v in properties.items()) + ")"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     name = qualified(database, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _make_way(spark, database, table, "TABLE")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_literal(path)}{props}")
     # Cached file listings of an earlier table over the same folder go stale
     # when the folder is overwritten.
@@ -67,10 +67,39 @@ def publish_table(
     return spark.table(name)
 
 
+def _is_view(spark: SparkSession, database: str, table: str) -> bool:
+    name = f"{quote(database)}.{quote(table)}"
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+
+
+def _make_way(spark: SparkSession, database: str, table: str, kind: str) -> None:
+    """Drop what stands where a TABLE or a VIEW is to be created; a view can replace a view by itself."""
+    if _is_view(spark, database, table):
+        if kind == "TABLE":
+            spark.sql(f"DROP VIEW {qualified(database, table)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+
+
+def publish_view(spark: SparkSession, database: str, table: str, query: str, names: list[str], types: list[str]) -> DataFrame:
+    """Let ``database.table`` show the result of ``query``, which must have the given layout.
+
+    An earlier view of that name is replaced in one step.
+    """
+    pairs = [(name, kind.lower()) for name, kind in check_layout(table, names, types)]
+    found = [(f.name, f.dataType.simpleString()) for f in spark.sql(query).schema.fields]
+    if found != pairs:
+        raise PublishError(f"the view holds columns {found}, not the layout {pairs} of {table}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+    _make_way(spark, database, table, "VIEW")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, table)} AS {query}")
+    return spark.table(qualified(database, table))
+
+
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
-    """Remove a published table from the catalog; its folder is kept."""
+    """Remove a published table or view from the catalog; its folders are kept."""
     if spark.catalog.databaseExists(database):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+        _make_way(spark, database, table, "TABLE")
 
 
 def table_properties(spark: SparkSession, database: str, table: str) -> dict[str, str]:

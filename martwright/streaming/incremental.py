@@ -1,14 +1,11 @@
 """Keeping a mart current by merging batches of new source rows.
 
 A mart's state is a set of additive partial measures, so a new batch only adds
-to the groups it touches:
-
-* the orders mart keeps, per report group, order and priced counts, the price
-  total in cents, the least and greatest price and the status counts;
-* the lineitems mart keeps, per order, the line count, cent totals and counts
-  of prices and taxes, the sum and count of delivery days and the flag counts,
-  plus how often each discount occurs in each order, from which the exact
-  median is recomputed for the touched orders only.
+to the groups it touches.  The orders mart keeps, per report group, order and priced
+counts, the price total in cents, the least and greatest price and the status counts.
+Its groups are few, so a merge copies those it does not touch.  Stores that grow with
+the data write only what a batch touches: see ``ranges`` for the parts mart and
+``lines`` for the lineitems mart.
 
 Every merge writes a new version of the state and of the report below the
 store's root, then appends ``(version, batch)`` to the store's merge log, then
@@ -27,14 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from martwright.functions.measures import cents, count_equal, mean_from_cents, sum_from_cents
-from martwright.operators.quantiles import median_from_value_counts
 from martwright.operators.sorting import sort_nulls_first
 from martwright.plans.layouts import LAYOUTS, SORT_KEYS, layout_schema
 from martwright.plans.marts import (
     ORDER_GROUP,
     combine_order_partials,
-    delivery_days,
     orders_from_partials,
     orders_partials,
 )
@@ -47,7 +41,7 @@ _OPENED_LOGS: set[str] = set()
 LOG_SCHEMA = StructType([StructField("version", LongType(), False), StructField("batch", StringType(), False)])
 
 
-def _keyed(frame: DataFrame, keys: list[str]) -> DataFrame:
+def keyed(frame: DataFrame, keys: list[str]) -> DataFrame:
     """Add one non-NULL struct key so that NULL key parts join as equal."""
     return frame.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
@@ -116,9 +110,6 @@ def already_merged(spark: SparkSession, store: MartStore, batch_id: str | list[s
     return bool(known)
 
 
-# --- orders ---------------------------------------------------------------------------------
-
-
 def merge_orders_batch(
     spark: SparkSession,
     store: MartStore,
@@ -135,13 +126,13 @@ def merge_orders_batch(
     current = store.latest(spark)
     if already_merged(spark, store, batch_id):
         return store.publish(spark, current)
-    fresh = _keyed(orders_partials(orders, customer, nation), ORDER_GROUP)
+    fresh = keyed(orders_partials(orders, customer, nation), ORDER_GROUP)
     touched = fresh.select(KEY)
     if current is None:
         state = fresh
         report = orders_from_partials(fresh)
     else:
-        old_state = _keyed(spark.read.parquet(store.version_path(current, "state")), ORDER_GROUP)
+        old_state = keyed(spark.read.parquet(store.version_path(current, "state")), ORDER_GROUP)
         changed = (
             old_state.join(touched, KEY, "left_semi")
             .unionByName(fresh)
@@ -150,7 +141,7 @@ def merge_orders_batch(
             .select(*[F.col(f"{KEY}.{k}").alias(k) for k in ORDER_GROUP], KEY, *_partial_columns())
         )
         state = old_state.join(touched, KEY, "left_anti").unionByName(changed)
-        old_report = _keyed(spark.read.parquet(store.version_path(current, "report")), ORDER_GROUP)
+        old_report = keyed(spark.read.parquet(store.version_path(current, "report")), ORDER_GROUP)
         report = old_report.join(touched, KEY, "left_anti").drop(KEY).unionByName(orders_from_partials(changed))
     version = (current or 0) + 1
     overwrite_parquet(state.drop(KEY), store.version_path(version, "state"))
@@ -162,111 +153,3 @@ def merge_orders_batch(
 
 def _partial_columns() -> list[str]:
     return ["orders", "price_cents", "priced", "min_price", "max_price", "status_f", "status_o", "status_p"]
-
-
-# --- lineitems ------------------------------------------------------------------------------
-
-LINE_PARTIALS = ["rows", "price_cents", "priced", "tax_cents", "taxed", "day_sum", "days", "flag_a", "flag_r", "flag_n"]
-
-
-def _line_partials(lineitem: DataFrame) -> DataFrame:
-    flag = F.col("l_returnflag")
-    return (
-        lineitem.select(
-            "l_orderkey", "l_extendedprice", "l_tax", "l_returnflag", delivery_days(lineitem).alias("__days")
-        )
-        .groupBy("l_orderkey")
-        .agg(
-            F.count("l_orderkey").alias("rows"),
-            F.sum(cents(F.col("l_extendedprice"))).alias("price_cents"),
-            F.count("l_extendedprice").alias("priced"),
-            F.sum(cents(F.col("l_tax"))).alias("tax_cents"),
-            F.count("l_tax").alias("taxed"),
-            F.sum("__days").alias("day_sum"),
-            F.count("__days").alias("days"),
-            count_equal(flag, "A").alias("flag_a"),
-            count_equal(flag, "R").alias("flag_r"),
-            count_equal(flag, "N").alias("flag_n"),
-        )
-    )
-
-
-def _discount_counts(lineitem: DataFrame) -> DataFrame:
-    return (
-        lineitem.select("l_orderkey", F.col("l_discount").cast("double").alias("discount"))
-        .where(F.col("discount").isNotNull())
-        .groupBy("l_orderkey", "discount")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-
-
-def _lines_report(partials: DataFrame, discounts: DataFrame) -> DataFrame:
-    medians = median_from_value_counts(discounts, ["l_orderkey"], "discount", "copies", "mean_discount")
-    measures = partials.select(
-        "l_orderkey",
-        F.col("rows").alias("count"),
-        sum_from_cents(F.col("price_cents")).alias("sum_extendprice"),
-        mean_from_cents(F.col("tax_cents"), F.col("taxed")).alias("mean_tax"),
-        F.when(F.col("days") > 0, F.col("day_sum") / F.col("days")).alias("delivery_days"),
-        F.col("flag_a").alias("a_return_flags"),
-        F.col("flag_r").alias("r_return_flags"),
-        F.col("flag_n").alias("n_return_flags"),
-    )
-    joined = _keyed(measures, ["l_orderkey"]).join(
-        _keyed(medians, ["l_orderkey"]).drop("l_orderkey"), KEY, "left"
-    )
-    return joined.select(*LAYOUTS["lineitems"][0])
-
-
-def merge_lineitems_batch(
-    spark: SparkSession, store: MartStore, batch_id: str | list[str], lineitem: DataFrame
-) -> DataFrame:
-    """Merge one batch of order lines into the stored lineitems mart and republish it.
-
-    Only orders present in the batch are recomputed: their partial measures and
-    discount counts are added to the stored ones, and their report rows replace
-    the old ones.  Other rows are carried over unchanged.
-    """
-    current = store.latest(spark)
-    if already_merged(spark, store, batch_id):
-        return store.publish(spark, current)
-    fresh = _keyed(_line_partials(lineitem), ["l_orderkey"])
-    fresh_discounts = _keyed(_discount_counts(lineitem), ["l_orderkey"])
-    touched = fresh.select(KEY)
-    if current is None:
-        partials, discounts = fresh, fresh_discounts
-        report = _lines_report(fresh.drop(KEY), fresh_discounts.drop(KEY))
-    else:
-        old_partials = _keyed(spark.read.parquet(store.version_path(current, "state")), ["l_orderkey"])
-        old_discounts = _keyed(spark.read.parquet(store.version_path(current, "discounts")), ["l_orderkey"])
-        changed = (
-            old_partials.join(touched, KEY, "left_semi")
-            .unionByName(fresh)
-            .groupBy(KEY)
-            .agg(*[F.sum(c).alias(c) for c in LINE_PARTIALS])
-            .select(F.col(f"{KEY}.l_orderkey").alias("l_orderkey"), KEY, *LINE_PARTIALS)
-        )
-        changed_discounts = (
-            old_discounts.join(touched, KEY, "left_semi")
-            .unionByName(fresh_discounts)
-            .groupBy(KEY, "discount")
-            .agg(F.sum("copies").alias("copies"))
-            .select(F.col(f"{KEY}.l_orderkey").alias("l_orderkey"), KEY, "discount", "copies")
-        )
-        partials = old_partials.join(touched, KEY, "left_anti").unionByName(changed)
-        discounts = old_discounts.join(touched, KEY, "left_anti").unionByName(changed_discounts)
-        old_report = _keyed(spark.read.parquet(store.version_path(current, "report")), ["l_orderkey"])
-        report = (
-            old_report.join(touched, KEY, "left_anti")
-            .drop(KEY)
-            .unionByName(_lines_report(changed.drop(KEY), changed_discounts.drop(KEY)))
-        )
-    version = (current or 0) + 1
-    overwrite_parquet(partials.drop(KEY), store.version_path(version, "state"))
-    overwrite_parquet(discounts.drop(KEY), store.version_path(version, "discounts"))
-    overwrite_parquet(
-        sort_nulls_first(report.select(*LAYOUTS["lineitems"][0]), SORT_KEYS["lineitems"]),
-        store.version_path(version, "report"),
-    )
-    store.record(spark, version, batch_id)
-    return store.publish(spark, version)

@@ -4,7 +4,7 @@ The state says how often each value of each measure occurs in each report group;
 statistics and both exact medians follow from it.  It is cut into ranges by a hash of
 the group.  A merge reads and writes the ranges that the batch's groups fall into, in a
 folder of its own version; the files of all other ranges stay where earlier versions
-put them.  An index names the versions that wrote each range.  As with the other
+put them.  Each version lists which version wrote each range.  As with the other
 incrementally kept marts, a version counts only once the merge log has it.
 """
 
@@ -36,19 +36,15 @@ class RangedStore(MartStore):
         names, types = LAYOUTS[self.mart]
         return point_table_at(spark, self.database, self.mart, self.version_path(version, "report"), names, types)
 
-    @property
-    def index_path(self) -> str:
-        return f"{self.root.rstrip('/')}/_ranges"
-
     def range_of(self, group: str) -> Column:
         return F.pmod(F.hash(group), F.lit(self.ranges))
 
-    def state_folders(self, spark: SparkSession, version: int, touched: list[int]) -> list[str]:
-        """Where the state of these ranges lies as of a version; ranges without state have none."""
-        index = spark.read.schema(INDEX).parquet(self.index_path).where((F.col("version") <= version) & F.col("range").isin(touched))
-        # A stopped merge leaves entries of a version that was written again.
-        last = index.groupBy("range").agg(F.max("version").alias("version")).collect()
-        return [f"{self.version_path(r['version'], 'state')}/range={r['range']}" for r in last]
+    def written(self, spark: SparkSession, version: int | None) -> dict[int, int]:
+        """Which version wrote each range that has state as of ``version``."""
+        if version is None:
+            return {}
+        rows = spark.read.schema(INDEX).parquet(self.version_path(version, "ranges")).collect()
+        return {r["range"]: r["version"] for r in rows}
 
 
 def merge_offers_batch(
@@ -74,7 +70,8 @@ def merge_offers_batch(
     overwrite_parquet(offer_value_counts(partsupp, part, supplier, nation), fresh_path)
     fresh = spark.read.parquet(fresh_path)
     touched = [r["range"] for r in fresh.select(store.range_of(group).alias("range")).distinct().collect()]
-    folders = store.state_folders(spark, current, touched) if current and touched else []
+    written = store.written(spark, current)
+    folders = [f"{store.version_path(written[r], 'state')}/range={r}" for r in touched if r in written]
     both = fresh.unionByName(spark.read.parquet(*folders)) if folders else fresh
     state = both.groupBy(GROUP, VALUE).agg(F.sum(COPIES).alias(COPIES)).withColumn("range", store.range_of(group))
     state_path = store.version_path(version, "state")
@@ -88,7 +85,8 @@ def merge_offers_batch(
         report = old.join(groups, F.struct(*PARTS_GROUP) == F.col("__touched"), "left_anti").unionByName(report)
     names = LAYOUTS["parts"][0]
     overwrite_parquet(sort_nulls_first(report.select(*names), SORT_KEYS["parts"]), store.version_path(version, "report"))
-    index = spark.createDataFrame([(version, r) for r in touched], INDEX)
-    index.coalesce(1).write.mode("append").parquet(store.index_path)
+    written |= dict.fromkeys(touched, version)
+    index = spark.createDataFrame([(v, r) for r, v in written.items()], INDEX)
+    overwrite_parquet(index.coalesce(1), store.version_path(version, "ranges"))
     store.record(spark, version, batch_id)
     return store.publish(spark, version)

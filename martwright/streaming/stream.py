@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.reader import declared_schema, typed_frame
-from martwright.streaming.incremental import MartStore, merge_lineitems_batch, merge_orders_batch
+from martwright.streaming.incremental import MartStore, merge_orders_batch
+from martwright.streaming.lines import merge_lineitems_batch
 from martwright.streaming.ranges import merge_offers_batch
 
 # The source table each incrementally kept mart streams from.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright import jobs
 from martwright.plans import marts
+from martwright.plans.refresh import Target
 from martwright.sources import SourceRoot, read_sources
-from martwright.streaming import MartStore, merge_files, start_mart_stream
+from martwright.streaming import BlockStore, MartStore, merge_files, merge_lineitems_batch, start_mart_stream
 from tests.conftest import assert_same_rows
 
 
@@ -27,7 +30,7 @@ def _split_into_files(spark, path, out, by):
 
 def test_lineitems_merge_equals_batch_and_is_idempotent(spark, scratch, sample):
     lines = _split_into_files(spark, SourceRoot(sample).path("lineitem"), f"{scratch}/lines", F.substring("l_shipdate", 1, 4))
-    store = MartStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems")
+    store = BlockStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems", width=500)
     published = merge_files(spark, lines, store)
     expected = marts.lineitems_mart(read_sources(spark, sample, ["lineitem"])["lineitem"])
     assert_same_rows(published.collect(), expected.collect())
@@ -41,9 +44,7 @@ def test_lineitems_merges_batch_by_batch(spark, scratch, sample):
     lines = read_sources(spark, sample, ["lineitem"])["lineitem"]
     year = F.substring("l_shipdate", 1, 4)
     batches = [lines.where(year < "2020"), lines.where(year >= "2020"), lines.where(year.isNull())]
-    store = MartStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems")
-    from martwright.streaming import merge_lineitems_batch
-
+    store = BlockStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems", width=500)
     for number, batch in enumerate(batches):
         merge_lineitems_batch(spark, store, f"batch-{number}", batch)
     merge_lineitems_batch(spark, store, "batch-1", batches[1])
@@ -72,3 +73,49 @@ def test_orders_stream_equals_batch_and_restarts(spark, scratch, sample):
     start_mart_stream(spark, orders, store, f"{scratch}/other_checkpoint", lookups).awaitTermination()
     assert store.latest(spark) == version
     assert_same_rows(spark.table(f"{store.database}.orders").collect(), expected.collect())
+
+
+def test_line_merges_leave_other_blocks_alone(spark, scratch, sample):
+    lines = read_sources(spark, sample, ["lineitem"])["lineitem"]
+    store = BlockStore(f"{scratch}/my store", f"db_{uuid.uuid4().hex[:8]}", "lineitems", width=100)
+    assert merge_lineitems_batch(spark, store, "none", lines.limit(0)).count() == 0
+    late = lines.where("l_orderkey BETWEEN 250 AND 260")
+    merge_lineitems_batch(spark, store, "most", lines.exceptAll(late))
+    before = {r["block"]: r["run"] for r in store.blocks(spark, 2).collect()}
+    merged = merge_lineitems_batch(spark, store, "late", late)
+    after = {r["block"]: r["run"] for r in store.blocks(spark, 3).collect()}
+    assert len(before) > 3 and {b for b in after if after[b] != before.get(b)} == {2}
+    assert os.listdir(f"{store.folder('state')}/run={after[2]}") and late.count() > 0
+    expected = marts.lineitems_mart(lines)
+    assert_same_rows(merged.collect(), expected.collect())
+    # The plan of the published view skips the folders of replaced blocks.
+    assert "dynamicpruning" in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stopped_merge_leaves_no_trace_in_the_next(spark, scratch, sample, monkeypatch):
+    lines = read_sources(spark, sample, ["lineitem"])["lineitem"]
+    store = BlockStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems", width=500)
+    first, second, third = (lines.where(F.pmod(F.hash("l_orderkey", "l_linenumber"), F.lit(3)) == k) for k in range(3))
+    merge_lineitems_batch(spark, store, "first", first)
+    shown = spark.table(f"{store.database}.lineitems").collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BlockStore, "record", stop)
+        with pytest.raises(RuntimeError):
+            merge_lineitems_batch(spark, store, "second", second)
+    assert_same_rows(spark.table(f"{store.database}.lineitems").collect(), shown)
+    # Another batch comes first after the restart.
+    merge_lineitems_batch(spark, store, "third", third)
+    merge_lineitems_batch(spark, store, "second", second)
+    assert_same_rows(spark.table(f"{store.database}.lineitems").collect(), marts.lineitems_mart(lines).collect())
+
+
+def test_a_table_and_a_view_can_take_each_others_place(spark, scratch, data_dir):
+    target = Target(f"{scratch}/marts", f"db_{uuid.uuid4().hex[:8]}")
+    source = f"{data_dir}/sf0.001"
+    expected = jobs.lineitems_mart(spark, source, target).collect()
+    assert_same_rows(jobs.lineitems_mart_incremental(spark, source, target).collect(), expected)
+    assert_same_rows(jobs.lineitems_mart(spark, source, target).collect(), expected)
