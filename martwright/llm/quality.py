@@ -5,12 +5,17 @@ Kneser-Ney smoothing.  That of toxic text starts from it and moves, context by c
 towards what toxic documents have there, so little toxic text is enough to learn from.
 Counts, smoothing and the scoring of documents are joins on the n-gram, so no machine
 needs to hold a whole model.
+
+A few words repeated over and over, or the same signs after every word, are easy to
+predict, so perplexity does not tell them from good text.  Their own n-grams do: they vary
+far less than the length of the text and the language allow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +30,11 @@ PRIOR = 1000
 
 
 def document_ngrams(docs: DataFrame, keys: list[str]) -> DataFrame:
-    """``gram`` and ``n`` of the texts, summed over rows of a batch that agree in the ``keys`` columns."""
+    """``gram``, ``n`` and ``entropy`` of the texts, summed over rows of a batch that agree in the ``keys`` columns.
+
+    The sum of ``entropy`` over all n-grams of a text, by its length, is the entropy of
+    their distribution; for a text of millions of characters, the mean over its chunks.
+    """
     types = ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -34,13 +43,14 @@ def document_ngrams(docs: DataFrame, keys: list[str]) -> DataFrame:
             names = kinds.to_frame(index=False)
             names.columns = keys
             for text, grams, counts in count_ngrams(frame["text"].tolist(), ORDER):
-                part = pd.DataFrame({"k": codes[text], "gram": grams, "n": counts})
+                entropy = counts * np.log(np.bincount(text, counts)[text] / counts)
+                part = pd.DataFrame({"k": codes[text], "gram": grams, "n": counts, "entropy": entropy})
                 if len(kinds) < len(frame):
-                    part = part.groupby(["k", "gram"], as_index=False)["n"].sum()
+                    part = part.groupby(["k", "gram"], as_index=False)[["n", "entropy"]].sum()
                 columns = {k: names[k].take(part["k"]).to_numpy() for k in keys}
-                yield pd.DataFrame({**columns, "gram": part["gram"], "n": part["n"]})
+                yield pd.DataFrame({**columns, **part[["gram", "n", "entropy"]]})
 
-    return docs.select(*keys, "text").mapInPandas(count, f"{types}, gram long, n long")
+    return docs.select(*keys, "text").mapInPandas(count, f"{types}, gram long, n long, entropy double")
 
 
 def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -89,7 +99,7 @@ def with_toxic_gain(model: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def scores(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``trusted``, ``held_out``, ``perplexity`` per character and ``toxicity`` of every document with text.
+    """``doc_id``, ``lang``, ``trusted``, ``held_out``, ``perplexity`` per character, ``toxicity`` and ``variety`` of every document with text.
 
     ``trusted`` and ``toxic`` list, in ``doc_id``, the documents that the models learn
     from; a document in both is toxic.  One in four trusted documents is held out.
@@ -119,28 +129,47 @@ def scores(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
     grams = document_ngrams(texts.select("doc_id", number.alias("lang"), "text"), ["doc_id", "lang"])
     scored = grams.join(broadcast_if_small(model.withColumn("lang", number)), ["lang", "gram"])
     sums = [F.sum(F.col("n") * F.col(name)).alias(name) for name in ("log_p", "gain")]
-    per_document = scored.groupBy("doc_id").agg(*sums, F.sum("n").alias("size"))
+    per_document = scored.groupBy("doc_id").agg(*sums, F.sum("n").alias("size"), F.sum("entropy").alias("entropy"))
+    learnt_from = counts.where("n > 0").groupBy("lang").agg(
+        (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("lang_entropy")
+    )
     rows = flagged.groupBy("doc_id").agg(
         F.min("lang").alias("lang"), F.max("trusted").alias("trusted"), F.max("held_out").alias("held_out"), F.count("*").alias("rows")
     )
     # The sum of the gains strays with the root of the length; repeated rows do not make a text longer.
     toxicity = F.col("gain") / F.sqrt(F.col("size") * F.col("rows"))
-    return per_document.join(rows, "doc_id").select(
-        "doc_id", "lang", "trusted", "held_out", F.exp(-F.col("log_p") / F.col("size")).alias("perplexity"), toxicity.alias("toxicity")
+    # No text can vary more than its length allows, and none does more than its language.
+    most = F.least(F.log(F.col("size") / F.col("rows")), F.col("lang_entropy"))
+    return per_document.join(rows, "doc_id").join(F.broadcast(learnt_from), "lang", "left").select(
+        "doc_id",
+        "lang",
+        "trusted",
+        "held_out",
+        F.exp(-F.col("log_p") / F.col("size")).alias("perplexity"),
+        toxicity.alias("toxicity"),
+        F.try_divide(F.col("entropy") / F.col("size"), most).alias("variety"),
     )
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None, quantile: float = 0.99, slack: float = 1.5, spread: float = 2.33
+    docs: DataFrame,
+    trusted: DataFrame,
+    toxic: DataFrame | None = None,
+    quantile: float = 0.99,
+    slack: float = 1.5,
+    spread: float = 2.33,
+    sameness: float = 0.95,
 ) -> DataFrame:
-    """Whether each document reads like trusted and not like toxic text.
+    """Whether each document reads like trusted and not like toxic text, and does not just repeat itself.
 
-    Returns ``doc_id``, ``perplexity``, ``limit``, ``toxicity``, ``toxicity_limit`` and ``keep``.
+    Returns ``doc_id``, ``perplexity``, ``limit``, ``toxicity``, ``toxicity_limit``, ``variety``,
+    ``variety_limit`` and ``keep``.
     The limits of a language come from trusted documents that the models did not learn
     from: the ``quantile`` of their perplexities, times ``slack``, so that the tail of
     good text stays, and their mean toxicity plus ``spread`` standard deviations, which
     about one in a hundred of them exceeds.  If none was held out, the perplexities of
-    all trusted ones serve; with fewer than two, toxicity has no limit.
+    all trusted ones serve; with fewer than two, toxicity has no limit.  Variety must reach
+    what the ``quantile`` of all trusted documents reach, times ``sameness``.
 
     Documents without a language are judged as one more language.  A language without
     trusted documents has no limits, and its documents stay.  Null and empty texts have
@@ -159,8 +188,10 @@ def judge_quality(
             * slack
         ).alias("limit"),
         (F.avg(unseen) + spread * F.stddev(unseen)).alias("toxicity_limit"),
+        (F.percentile_approx("variety", 1 - quantile, 10_000) * sameness).alias("variety_limit"),
     )
-    judged = scored.join(F.broadcast(limits), "lang", "left").select("doc_id", "perplexity", "limit", "toxicity", "toxicity_limit")
-    within = [F.coalesce(F.col(a) <= F.col(b), F.lit(True)) for a, b in (("perplexity", "limit"), ("toxicity", "toxicity_limit"))]
-    keep = F.col("perplexity").isNotNull() & within[0] & within[1]
+    bounds = [("perplexity", "limit"), ("toxicity", "toxicity_limit"), ("variety_limit", "variety")]
+    judged = scored.join(F.broadcast(limits), "lang", "left").select("doc_id", *(c for pair in bounds[:2] for c in pair), "variety", "variety_limit")
+    within = [F.coalesce(F.col(low) <= F.col(high), F.lit(True)) for low, high in bounds]
+    keep = F.col("perplexity").isNotNull() & within[0] & within[1] & within[2]
     return docs.select("doc_id").join(judged, "doc_id", "left").withColumn("keep", keep)

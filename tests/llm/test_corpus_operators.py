@@ -125,6 +125,22 @@ def test_quality_keeps_good_text(spark):
     assert kept == {*range(40), 201}
 
 
+def test_quality_rejects_texts_that_only_repeat_themselves(spark):
+    """The texts are made up: good ones, and ones that repeat a few of their words; ids 900 and up are the latter."""
+    long = " ".join(invented(i, 150) for i in range(500, 540))
+    rows = [(i, invented(i, 150), "en") for i in range(100)] + [(101, long, "en"), (102, "a", "en")]
+    for i in range(20):
+        word, other = invented(i, 150).split()[:2]
+        rows.append((900 + i, f"{word} " * (10 + 50 * i) + f"{other} " * 20, "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = judge_quality(docs, docs.where("doc_id < 60").select("doc_id")).collect()
+    assert {r["doc_id"] for r in found if r["keep"]} - {102} == {*range(100), 101}
+    # A repeated row has the same verdict, wherever its copies lie.
+    twice = judge_quality(docs.unionAll(docs.where("doc_id IN (70, 910)")).repartition(5), docs.where("doc_id < 60").select("doc_id"))
+    alone = {r["doc_id"]: round(r["variety"], 9) for r in found if r["doc_id"] in (70, 910)}
+    assert [round(r["variety"], 9) for r in twice.where("doc_id IN (70, 910)").orderBy("doc_id").collect()] == [alone[70]] * 2 + [alone[910]] * 2
+
+
 def test_quality_rejects_insults_in_normal_prose(spark):
     """The insults are made up for the test, and so is the prose around them."""
 
