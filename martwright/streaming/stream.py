@@ -26,6 +26,11 @@ from martwright.streaming.ranges import merge_offers_batch
 # The source table each incrementally kept mart streams from.
 STREAMED_TABLE = {"orders": "orders", "lineitems": "lineitem", "parts": "partsupp"}
 
+# Every merge writes a version, reads the lookups and publishes, however few rows it
+# adds, so files that wait together are merged together.  Their names pass through the
+# driver, which bounds how many.
+FILES_PER_BATCH = 1000
+
 
 def _merger(
     spark: SparkSession, store: MartStore, lookups: dict[str, DataFrame]
@@ -59,7 +64,7 @@ def _stream_location(spark: SparkSession, source_path: str) -> tuple[str, str |
     return source_path, None
 
 
-def read_stream(spark: SparkSession, source_path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files of a source table as a stream, oldest first, under the table's declared columns."""
     folder, name_filter = _stream_location(spark, source_path)
     reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
@@ -74,7 +79,7 @@ def start_mart_stream(
     store: MartStore,
     checkpoint: str,
     lookups: dict[str, DataFrame] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream the files under ``source_path`` into ``store``'s mart.

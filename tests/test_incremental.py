@@ -119,3 +119,12 @@ def test_a_table_and_a_view_can_take_each_others_place(spark, scratch, data_dir)
     expected = jobs.lineitems_mart(spark, source, target).collect()
     assert_same_rows(jobs.lineitems_mart_incremental(spark, source, target).collect(), expected)
     assert_same_rows(jobs.lineitems_mart(spark, source, target).collect(), expected)
+
+
+def test_line_files_that_wait_together_are_merged_together(spark, scratch, sample):
+    lines = _split_into_files(spark, SourceRoot(sample).path("lineitem"), f"{scratch}/lines", F.col("l_orderkey"))
+    store = BlockStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "lineitems")
+    start_mart_stream(spark, lines, store, f"{scratch}/checkpoint").awaitTermination()
+    assert store.log(spark).count() > 1 and store.latest(spark) == 1
+    expected = marts.lineitems_mart(read_sources(spark, sample, ["lineitem"])["lineitem"])
+    assert_same_rows(spark.table(f"{store.database}.lineitems").collect(), expected.collect())
