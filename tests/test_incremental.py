@@ -128,3 +128,13 @@ def test_line_files_that_wait_together_are_merged_together(spark, scratch, sampl
     assert store.log(spark).count() > 1 and store.latest(spark) == 1
     expected = marts.lineitems_mart(read_sources(spark, sample, ["lineitem"])["lineitem"])
     assert_same_rows(spark.table(f"{store.database}.lineitems").collect(), expected.collect())
+
+
+def test_order_files_that_wait_together_join_the_customers_once(spark, scratch, sample):
+    orders = _split_into_files(spark, SourceRoot(sample).path("orders"), f"{scratch}/orders", F.col("o_orderkey"))
+    tables = read_sources(spark, sample, ["orders", "customer", "nation"])
+    store = MartStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "orders")
+    lookups = {"customer": tables["customer"], "nation": tables["nation"]}
+    start_mart_stream(spark, orders, store, f"{scratch}/checkpoint", lookups).awaitTermination()
+    assert store.log(spark).count() > 1 and store.latest(spark) == 1
+    assert_same_rows(spark.table(f"{store.database}.orders").collect(), marts.orders_mart(*tables.values()).collect())
