@@ -279,14 +279,20 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
 
 PARTS_GROUP = ["n_name", "p_type", "p_container"]
 
+# Each offer becomes five counted values with their group, nearly all of them distinct,
+# so a task holds about half a kilobyte per offer while it counts.
+OFFERS_PER_TASK = 100_000
+
 
 def offer_value_counts(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame) -> DataFrame:
     """How often each value of each measure occurs in each group of the part supply report.
 
     Counts of two sets of offers combine by adding them, which is what an incremental
-    merge does.
+    merge does.  The offers are dealt out by their number before they are stacked: a
+    small file can hold a great many, and one task would count them all.
     """
-    offers = offer_bridge(partsupp, part, supplier, nation)
+    tasks = 1 + partsupp.count() // OFFERS_PER_TASK
+    offers = offer_bridge(partsupp, part, supplier, nation).repartition(tasks, "ps_partkey", "ps_suppkey")
     measures = {
         "offer": F.lit(0).cast("long"),
         "part": F.col("p_partkey").cast("long"),

@@ -55,3 +55,15 @@ def test_orders_are_reduced_before_the_customer_join(tables):
 def test_line_sort_can_split_one_order(spark, data_dir):
     text = plan(jobs.sort_lineitem_by_order(spark, f"{data_dir}/sf0.001"))
     assert "rangepartitioning(l_orderkey" in text and "l_linenumber" in text.split("rangepartitioning(")[1].split(")")[0]
+
+
+def test_offers_of_a_small_file_are_counted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(marts, "OFFERS_PER_TASK", 100)
+    offers = spark.range(950).selectExpr("id % 50 AS ps_partkey", "id % 7 AS ps_suppkey", "id / 4D AS ps_supplycost").coalesce(1)
+    part = spark.range(50).selectExpr("id AS p_partkey", "'type' AS p_type", "'box' AS p_container", "id AS p_size", "id / 2D AS p_retailprice")
+    supplier = spark.range(7).selectExpr("id AS s_suppkey", "0L AS s_nationkey")
+    nation = spark.createDataFrame([(0, "PERU")], "n_nationkey long, n_name string")
+    counts = marts.offer_value_counts(offers, part, supplier, nation)
+    assert ", 10), REPARTITION_BY_NUM" in plan(counts)
+    report = marts.parts_mart(offers, part, supplier, nation).collect()
+    assert [(r["n_name"], r["parts_count"], r["min_supplycost"], r["max_supplycost"]) for r in report] == [("PERU", 50, 0.0, 237.25)]
