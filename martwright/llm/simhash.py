@@ -117,7 +117,8 @@ def linked_fingerprints(distinct: DataFrame, distance: int = 2) -> DataFrame:
     own = copies.where("own").select("anchor", F.col("node").alias("a"), F.col("fingerprint").alias("left"))
     near = copies.select("anchor", F.col("node").alias("b"), F.col("fingerprint").alias("right"))
     apart = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-    return own.join(near, "anchor").where((apart > 0) & (apart <= distance)).select("a", "b")
+    # Spark takes the copies for as small as the fingerprints they come from, and would broadcast them.
+    return own.join(near.hint("merge"), "anchor").where((apart > 0) & (apart <= distance)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
@@ -136,10 +137,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node")), "distinct")
     components = connected_components(linked_fingerprints(distinct, distance))
-    groups = distinct.join(components, "node", "left").select(
+    groups = distinct.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

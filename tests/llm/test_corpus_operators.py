@@ -18,7 +18,7 @@ from martwright.llm.personal import KINDS, find_personal_data, luhn, mask_person
 from martwright.llm.quality import judge_quality
 from martwright.llm.queries import packed_documents
 from martwright.llm.sharding import shuffle_into_shards, write_shards
-from martwright.llm.simhash import anchors, fingerprint, first_of_each_group, near_duplicates
+from martwright.llm.simhash import anchors, fingerprint, first_of_each_group, linked_fingerprints, near_duplicates
 from martwright.llm.substrings import without_repeats
 from martwright.llm.topk import top_scores, whole_vectors
 from martwright.llm.webpages import extract_pages, main_text
@@ -201,6 +201,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {r["doc_id"] for r in first_of_each_group(docs).collect()} == set(group)
 
 
+def test_near_duplicate_joins_send_no_side_through_the_driver(spark, docs):
+    """However small the files look, a fingerprint has dozens of copies, and copied texts compress to almost nothing."""
+    distinct = spark.range(50).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    for frame in (linked_fingerprints(distinct), near_duplicates(docs)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_different_texts_with_one_id_are_no_copies(spark, texts):
     rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (7, texts[1].upper()), (9, texts[1]), (3, texts[2]), (7, texts[2])]
     kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
