@@ -4,8 +4,9 @@ Every report keeps its fact rows whether or not a dimension row matches, so all
 lookups are left outer equi-joins; NULL keys never match.  A dimension is
 broadcast only after its row count has been checked against a bound, so a
 "small" table that grows cannot turn a broadcast into an out-of-memory error;
-above the bound the join is left to the planner (sort-merge, with adaptive
-execution splitting skewed partitions).
+above the bound it is a sort-merge join (with adaptive execution splitting skewed
+partitions).  Spark would choose by the size of the files, of which a few megabytes
+can hold millions of rows.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def lookup(
     Every fact row is kept; a fact row matching several dimension rows appears
     once per match.  ``dim`` is broadcast when its size is within the bound.
     """
-    side = F.broadcast(dim) if is_small(dim, max_broadcast_rows) else dim
+    side = F.broadcast(dim) if is_small(dim, max_broadcast_rows) else dim.hint("merge")
     return fact.join(side, F.col(fact_key) == F.col(dim_key), "left")
 
 

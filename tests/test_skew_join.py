@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import skew_safe_left_join
+from martwright.operators.joins import lookup, skew_safe_left_join
 from tests.conftest import assert_same_rows
 
 
@@ -50,3 +50,10 @@ def test_hot_keys_may_be_counted_elsewhere(spark):
     counted_elsewhere = spark.createDataFrame([(2,)] * 50, "k long")
     salted = skew_safe_left_join(fact, dim, "k", "d", hot_key_rows=10, salts=4, hot_keys_from=counted_elsewhere)
     assert_same_rows(salted.collect(), plain.collect())
+
+
+def test_lookup_broadcasts_no_table_above_its_bound(spark):
+    fact = spark.range(1000).withColumnRenamed("id", "f")
+    dim = spark.range(20).withColumnRenamed("id", "d")
+    plans = [lookup(fact, dim, "f", "d", rows)._jdf.queryExecution().executedPlan().toString() for rows in (19, 20)]
+    assert ["Broadcast" in plan for plan in plans] == [False, True]
