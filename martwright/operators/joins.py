@@ -96,6 +96,9 @@ def skew_safe_left_join(
     Which keys are salted only decides where rows go, never what they match,
     so ``hot_keys_from`` may name a cheaper frame with the same key column to
     count keys in (for instance the table a joined ``fact`` came from).
+
+    A dimension too large for a lookup's broadcast is not broadcast here either:
+    without hot keys, Spark would go by the size of its files.
     """
     counted_from = fact if hot_keys_from is None else hot_keys_from
     counts = counted_from.groupBy(F.col(fact_key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
@@ -121,7 +124,7 @@ def skew_safe_left_join(
         .drop("__hot_key", "__hot")
     )
     return salted_fact.join(
-        repeated_dim,
+        repeated_dim if is_small(dim) else repeated_dim.hint("merge"),
         (F.col(fact_key) == F.col(dim_key)) & (F.col("__salt") == F.col("__dim_salt")),
         "left",
     ).drop("__salt", "__dim_salt")

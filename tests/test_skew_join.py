@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, skew_safe_left_join
+from martwright.operators.joins import BROADCAST_ROW_LIMIT, lookup, skew_safe_left_join
 from tests.conftest import assert_same_rows
 
 
@@ -57,3 +57,12 @@ def test_lookup_broadcasts_no_table_above_its_bound(spark):
     dim = spark.range(20).withColumnRenamed("id", "d")
     plans = [lookup(fact, dim, "f", "d", rows)._jdf.queryExecution().executedPlan().toString() for rows in (19, 20)]
     assert ["Broadcast" in plan for plan in plans] == [False, True]
+
+
+def test_large_dimension_without_hot_keys_is_not_broadcast(spark):
+    fact = spark.range(1000).withColumnRenamed("id", "f")
+    dim = spark.range(BROADCAST_ROW_LIMIT + 1).withColumnRenamed("id", "d")
+    joined = skew_safe_left_join(fact, dim, "f", "d")
+    assert len(joined.collect()) == 1000
+    final = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final and "BroadcastHashJoin" not in final
