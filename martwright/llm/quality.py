@@ -57,7 +57,9 @@ def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
     """The log-probability of each n-gram: ``lang``, ``gram``, ``log_p``.
 
     ``counts`` has ``lang``, ``gram`` and ``n``, with 0 for n-grams that are to be
-    scored but were not seen in trusted text.
+    scored but were not seen in trusted text.  The joins on n-grams are merge joins:
+    stored n-grams compress twentyfold, so Spark, going by the size of their files,
+    would send hundreds of megabytes through the driver.
     """
     if order == 0:
         return counts.select("lang", F.lit(0).cast("long").alias("gram"), F.lit(-1.0).alias("log_p")).distinct()
@@ -82,8 +84,8 @@ def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
     else:
         under = F.exp("lower_log_p")
         lower = smoothed(stored(lower, "ngrams"), order - 1).select("lang", F.col("gram").alias("rest"), F.col("log_p").alias("lower_log_p"))
-        joined = counts.join(lower, ["lang", "rest"])
-    joined = joined.join(contexts, ["lang", "context"]).join(F.broadcast(discounts), "lang")
+        joined = counts.join(lower.hint("merge"), ["lang", "rest"])
+    joined = joined.join(contexts.hint("merge"), ["lang", "context"]).join(F.broadcast(discounts), "lang")
     taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     left = F.col("d1") * F.col("once") + F.col("d2") * F.col("twice") + F.col("d3") * F.col("more")
     known = (F.greatest(F.col("n") - taken, F.lit(0.0)) + left * under) / F.col("total")
@@ -95,7 +97,8 @@ def with_toxic_gain(model: DataFrame, counts: DataFrame) -> DataFrame:
     counts = counts.select("lang", "gram", "toxic", F.floor(F.col("gram") / CLASSES).alias("context"))
     totals = counts.groupBy("lang", "context").agg(F.sum("toxic").alias("total"))
     gain = F.log((F.col("toxic") / F.exp("log_p") + PRIOR) / (F.col("total") + PRIOR))
-    return model.join(counts.join(totals, ["lang", "context"]), ["lang", "gram"]).select("lang", "gram", "log_p", gain.alias("gain"))
+    gains = counts.join(totals.hint("merge"), ["lang", "context"])
+    return model.join(gains.hint("merge"), ["lang", "gram"]).select("lang", "gram", "log_p", gain.alias("gain"))
 
 
 def scores(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def scores(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
     toxicity = F.col("gain") / F.sqrt(F.col("size") * F.col("rows"))
     # No text can vary more than its length allows, and none does more than its language.
     most = F.least(F.log(F.col("size") / F.col("rows")), F.col("lang_entropy"))
-    return per_document.join(rows, "doc_id").join(F.broadcast(learnt_from), "lang", "left").select(
+    return per_document.join(rows.hint("merge"), "doc_id").join(F.broadcast(learnt_from), "lang", "left").select(
         "doc_id",
         "lang",
         "trusted",
@@ -194,4 +197,4 @@ def judge_quality(
     judged = scored.join(F.broadcast(limits), "lang", "left").select("doc_id", *(c for pair in bounds[:2] for c in pair), "variety", "variety_limit")
     within = [F.coalesce(F.col(low) <= F.col(high), F.lit(True)) for low, high in bounds]
     keep = F.col("perplexity").isNotNull() & within[0] & within[1] & within[2]
-    return docs.select("doc_id").join(judged, "doc_id", "left").withColumn("keep", keep)
+    return docs.select("doc_id").join(judged.hint("merge"), "doc_id", "left").withColumn("keep", keep)

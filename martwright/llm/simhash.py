@@ -155,10 +155,11 @@ def first_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) ->
     counted = groups.groupBy(F.col("doc_id").alias("_id"), "component_id").agg((F.count("*") > 1).alias("_again"))
     counted = stored(counted, "groups")
     places = docs.select(own.alias("_id"), place.alias("_place")).distinct()
-    first = counted.join(places, "_id").groupBy("component_id").agg(F.min_by("_id", F.struct("_place", "_id")).alias("_id"))
+    # Rows are few bytes each, so Spark would go by the size of the files and broadcast these sides too.
+    first = counted.join(places.hint("merge"), "_id").groupBy("component_id").agg(F.min_by("_id", F.struct("_place", "_id")).alias("_id"))
     # Most rows are neither later copies nor repeated; those need no shuffle of their texts.
     marks = stored(
-        counted.join(first.select("_id", F.lit(True).alias("_first")), "_id", "left")
+        counted.join(first.select("_id", F.lit(True).alias("_first")).hint("merge"), "_id", "left")
         .select("_id", F.col("_first").isNull().alias("_later"), "_again")
         .where("_later or _again"),
         "copies",

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import simhash
 from martwright.llm.components import connected_components
 from martwright.llm.decontamination import find_passages, remove_passages, words_of
 from martwright.llm.language import identify_languages, train_languages
 from martwright.llm.packing import fill_bins, pack_documents, packed_texts
 from martwright.llm.personal import KINDS, find_personal_data, luhn, mask_personal_data, tagged_spans, train_tagger
-from martwright.llm.quality import judge_quality
+from martwright.llm.quality import judge_quality, smoothed, with_toxic_gain
 from martwright.llm.queries import packed_documents
 from martwright.llm.sharding import shuffle_into_shards, write_shards
 from martwright.llm.simhash import anchors, fingerprint, first_of_each_group, linked_fingerprints, near_duplicates
 from martwright.llm.substrings import without_repeats
+from martwright.llm.tables import stored
 from martwright.llm.topk import top_scores, whole_vectors
 from martwright.llm.webpages import extract_pages, main_text
 
@@ -125,6 +128,15 @@ def test_quality_keeps_good_text(spark):
     assert kept == {*range(40), 201}
 
 
+def test_model_joins_send_no_ngrams_through_the_driver(spark):
+    """Stored n-grams compress so well that their files say little about the rows of a join."""
+    counts = spark.range(300).selectExpr("'en' AS lang", "id * 70001 AS gram", "id % 5 AS n", "id % 3 AS toxic")
+    plan = with_toxic_gain(smoothed(counts), counts)._jdf.queryExecution().executedPlan().toString()
+    # One row per language is all that may be broadcast.
+    assert {re.sub(r"#\d+", "", keys) for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)} == {"lang"}
+    assert "SortMergeJoin" in plan
+
+
 def test_quality_rejects_texts_that_only_repeat_themselves(spark):
     """The texts are made up: good ones, and ones that repeat a few of their words; ids 900 and up are the latter."""
     long = " ".join(invented(i, 150) for i in range(500, 540))
@@ -209,6 +221,18 @@ def test_near_duplicate_joins_send_no_side_through_the_driver(spark, docs):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_first_copies_are_found_without_a_broadcast(monkeypatch, docs):
+    plans = {}
+
+    def watched(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return stored(frame, purpose)
+
+    monkeypatch.setattr(simhash, "stored", watched)
+    first_of_each_group(docs)
+    assert plans["copies"].count("SortMergeJoin") == 2 and "Broadcast" not in plans["copies"]
+
+
 def test_different_texts_with_one_id_are_no_copies(spark, texts):
     rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (7, texts[1].upper()), (9, texts[1]), (3, texts[2]), (7, texts[2])]
     kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
