@@ -7,7 +7,10 @@ import numpy as np
 ORDER = 3
 # Characters fall into 256 classes: ASCII as it is, others by their low seven bits.
 CLASSES = 256
+# Longer texts are cut into chunks.
 CHUNK = 1 << 20
+# Texts are counted together up to so many characters; each takes some hundred bytes of memory meanwhile.
+TOGETHER = 1 << 18
 
 
 def character_classes(text: str) -> np.ndarray:
@@ -45,7 +48,7 @@ def count_ngrams(texts: list[str], order: int = ORDER):
             piece = text[at : at + CHUNK + len(lead)]
             part.append((number, piece))
             size += len(piece)
-            if size >= CHUNK:
+            if size >= TOGETHER:
                 yield counted()
                 part, size = [], 0
     if part:

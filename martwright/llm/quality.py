@@ -59,21 +59,21 @@ def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
     ``counts`` has ``lang``, ``gram`` and ``n``, with 0 for n-grams that are to be
     scored but were not seen in trusted text.  The joins on n-grams are merge joins:
     stored n-grams compress twentyfold, so Spark, going by the size of their files,
-    would send hundreds of megabytes through the driver.
+    would send hundreds of megabytes through the driver.  The joins of each order are
+    stored before the next order reads them: in one plan, Spark would start the
+    shuffles of all orders at once, and the driver would hold the tasks of all of them.
     """
     if order == 0:
         return counts.select("lang", F.lit(0).cast("long").alias("gram"), F.lit(-1.0).alias("log_p")).distinct()
     below = CLASSES ** (order - 1)
     counts = counts.withColumns({"context": F.floor(F.col("gram") / CLASSES), "rest": F.col("gram") % below})
     seen = [F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]
-    by_lang = counts.groupBy("lang").agg(*(c.cast("double").alias(f"n{k}") for k, c in enumerate(seen, 1)))
     share = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
 
     def discount(k: int) -> Column:
         exact = k - (k + 1) * share * F.try_divide(f"n{k + 1}", f"n{k}")
         return F.least(F.greatest(F.coalesce(exact, F.lit(k / 2)), F.lit(0.1)), F.lit(float(k))).alias(f"d{k}")
 
-    discounts = by_lang.select("lang", discount(1), discount(2), discount(3))
     contexts = counts.groupBy("lang", "context").agg(
         F.sum("n").alias("total"), seen[0].alias("once"), seen[1].alias("twice"), F.count_if(F.col("n") > 2).alias("more")
     )
@@ -85,7 +85,10 @@ def smoothed(counts: DataFrame, order: int = ORDER) -> DataFrame:
         under = F.exp("lower_log_p")
         lower = smoothed(stored(lower, "ngrams"), order - 1).select("lang", F.col("gram").alias("rest"), F.col("log_p").alias("lower_log_p"))
         joined = counts.join(lower.hint("merge"), ["lang", "rest"])
-    joined = joined.join(contexts.hint("merge"), ["lang", "context"]).join(F.broadcast(discounts), "lang")
+    joined = stored(joined.join(contexts.hint("merge"), ["lang", "context"]), "orders")
+    by_lang = joined.groupBy("lang").agg(*(c.cast("double").alias(f"n{k}") for k, c in enumerate(seen, 1)))
+    discounts = by_lang.select("lang", discount(1), discount(2), discount(3))
+    joined = joined.join(F.broadcast(discounts), "lang")
     taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     left = F.col("d1") * F.col("once") + F.col("d2") * F.col("twice") + F.col("d3") * F.col("more")
     known = (F.greatest(F.col("n") - taken, F.lit(0.0)) + left * under) / F.col("total")

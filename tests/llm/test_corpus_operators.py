@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import simhash
+from martwright.llm import quality, simhash
 from martwright.llm.components import connected_components
 from martwright.llm.decontamination import find_passages, remove_passages, words_of
 from martwright.llm.language import identify_languages, train_languages
+from martwright.llm.ngrams import count_ngrams
 from martwright.llm.packing import fill_bins, pack_documents, packed_texts
 from martwright.llm.personal import KINDS, find_personal_data, luhn, mask_personal_data, tagged_spans, train_tagger
 from martwright.llm.quality import judge_quality, smoothed, with_toxic_gain
@@ -137,6 +138,32 @@ def test_model_joins_send_no_ngrams_through_the_driver(spark):
     assert "SortMergeJoin" in plan
 
 
+def test_model_is_built_one_order_at_a_time(monkeypatch, spark):
+    """Spark starts all shuffles of a plan that wait for nothing at once, and the driver holds their tasks."""
+    plans = []
+
+    def watched(frame, purpose):
+        plans.append((purpose, frame._jdf.queryExecution().executedPlan().toString()))
+        return stored(frame, purpose)
+
+    monkeypatch.setattr(quality, "stored", watched)
+    docs = spark.createDataFrame([(i, invented(i, 20), "en") for i in range(8)], "doc_id long, text string, lang string")
+    judge_quality(docs, docs.where("doc_id < 6").select("doc_id"))
+    models = [plan for purpose, plan in plans if purpose in ("orders", "model")]
+    assert len(models) == quality.ORDER + 1
+    assert max(len(re.findall(r"Exchange hashpartitioning", plan)) for plan in models) <= 6
+    # One row per language is all that may be broadcast.
+    assert {re.sub(r"#\d+", "", keys) for plan in models for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)} == {"lang"}
+
+
+def test_ngrams_are_counted_few_texts_at_once_and_long_texts_whole():
+    texts = ["a b c d e " * 100] * 600 + ["x y z " * 100_000]
+    parts = [(set(text.tolist()), int(counts.sum())) for text, _, counts in count_ngrams(texts)]
+    assert sum(size for _, size in parts) == sum(map(len, texts))
+    assert max(size for found, size in parts if 600 not in found) < 300_000
+    assert sum(600 in found for found, _ in parts) == 1
+
+
 def test_quality_rejects_texts_that_only_repeat_themselves(spark):
     """The texts are made up: good ones, and ones that repeat a few of their words; ids 900 and up are the latter."""
     long = " ".join(invented(i, 150) for i in range(500, 540))
