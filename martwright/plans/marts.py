resume_refresh_after_stop: count part offers where they are dealt out

Symptom: A refresh shuffled far more data than it read; the part supply report alone made up 203 of 360 MB.
Evidence: Spark's event log over tables at 10 x sf0.1 (340,000 offers) showed each offer shuffled once as a row and then again as five stacked values with their group (63 MB), after which every group's statistics came from all tasks (43 MB).
Fix: Offers are dealt out by report group instead of by their keys, so each task counts its own groups. With many offers a group is cut into pieces by part key, so that a large one is still spread. Tasks get 40,000 offers instead of 100,000, because they now hold the counted values twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 935 s, shuffle 3.26 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4269 -> 3048 s, shuffle 20.55 -> 14.23 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.32 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1086 -> 1004 s, shuffle 3.20 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -279,9 +279,14 @@ def parts_mart(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation
 
 PARTS_GROUP = ["n_name", "p_type", "p_container"]
 
-# Each offer becomes five counted values with their group, nearly all of them distinct,
-# so a task holds about half a kilobyte per offer while it counts.
-OFFERS_PER_TASK = 100_000
+# Each offer becomes five counted values with their group, nearly all of them distinct.
+# A task holds them twice while it counts, about two kilobytes per offer.
+OFFERS_PER_TASK = 40_000
+
+# A group is cut into one piece per so many tasks: one that holds a fifth of all offers
+# then adds about two tasks' share to the tasks that get a piece of it.
+TASKS_PER_PIECE = 8
+PIECE = "__piece"
 
 
 def offer_value_counts(partsupp: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame) -> DataFrame:
@@ -290,9 +295,15 @@ def offer_value_counts(partsupp: DataFrame, part: DataFrame, supplier: DataFrame
     Counts of two sets of offers combine by adding them, which is what an incremental
     merge does.  The offers are dealt out by their number before they are stacked: a
     small file can hold a great many, and one task would count them all.
+
+    They are dealt out by group, so each task counts its groups without a shuffle of the
+    stacked values, five times as many as offers.  With many offers every group is cut
+    into pieces by part key, so that a large one does not end in one task.  A value may
+    then have a row per piece; a part key has one, as all its offers are in one piece.
     """
     tasks = 1 + partsupp.count() // OFFERS_PER_TASK
-    offers = offer_bridge(partsupp, part, supplier, nation).repartition(tasks, "ps_partkey", "ps_suppkey")
+    piece = F.pmod(F.hash("ps_partkey"), F.lit(1 + tasks // TASKS_PER_PIECE))
+    offers = offer_bridge(partsupp, part, supplier, nation).withColumn(PIECE, F.hash(*PARTS_GROUP, piece)).repartition(tasks, PIECE)
     measures = {
         "offer": F.lit(0).cast("long"),
         "part": F.col("p_partkey").cast("long"),
@@ -301,11 +312,12 @@ def offer_value_counts(partsupp: DataFrame, part: DataFrame, supplier: DataFrame
         "cost": cents(F.col("ps_supplycost")),
     }
     return (
-        offers.select(F.explode(stacked_value_counts(F.struct(*PARTS_GROUP), measures)).alias("__s"))
-        .select("__s.*")
+        offers.select(PIECE, F.explode(stacked_value_counts(F.struct(*PARTS_GROUP), measures)).alias("__s"))
+        .select(PIECE, "__s.*")
         .where(F.col(VALUE).isNotNull())
-        .groupBy(GROUP, VALUE)
+        .groupBy(PIECE, GROUP, VALUE)
         .agg(F.count(F.lit(1)).alias(COPIES))
+        .drop(PIECE)
     )
 
 
