publish_mart_versions: mark the rows of hot join keys without a shuffle

Symptom: Publishing two versions of the marts shuffled far more data than it read.
Evidence: Spark's event log over tables at 10 x sf0.1 showed that joins of growing tables shuffled both sides once just to mark the rows of hot keys, and then again for the join itself. The list of hot keys was empty there.
Fix: The list of hot keys is broadcast. A key needs a million rows to be in it, and it now holds the 10,000 largest at most, so it stays small at any data size. Keys beyond that join as all others do, with the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1535 -> 1574 s, shuffle 5.34 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5343 -> 5185 s, shuffle 33.80 -> 21.17 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.45 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1398 -> 1463 s, shuffle 5.25 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -85,8 +85,9 @@ def skew_safe_left_join(
     """Left-join ``fact`` to a dimension that grows with the data, splitting hot keys.
 
     The fact side's key counts (one partial row per key and task) name the keys
-    holding at least ``hot_key_rows`` rows; there are at most as many as the table
-    has times that number of rows.  Their fact rows get a salt in
+    holding at least ``hot_key_rows`` rows, and of those the ``BROADCAST_ROW_LIMIT``
+    largest.  That list never outgrows a broadcast, so marking the rows of hot keys
+    shuffles neither side.  Their fact rows get a salt in
     ``0 .. salts - 1``, hashed from the row's own columns so that a task that runs
     again deals its rows as before, and their dimension rows are repeated once per
     salt; all other rows keep salt 0.  Joining on (key, salt) gives every fact
@@ -102,9 +103,12 @@ def skew_safe_left_join(
     """
     counted_from = fact if hot_keys_from is None else hot_keys_from
     counts = counted_from.groupBy(F.col(fact_key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__rows"))
-    hot_keys = counts.where(F.col("__hot_key").isNotNull() & (F.col("__rows") >= hot_key_rows)).select(
-        "__hot_key", F.lit(True).alias("__hot")
+    largest = (
+        counts.where(F.col("__hot_key").isNotNull() & (F.col("__rows") >= hot_key_rows))
+        .orderBy(F.desc("__rows"), "__hot_key")
+        .limit(BROADCAST_ROW_LIMIT)
     )
+    hot_keys = F.broadcast(largest.select("__hot_key", F.lit(True).alias("__hot")))
     salted_fact = (
         fact.join(hot_keys, F.col(fact_key) == F.col("__hot_key"), "left")
         .withColumn(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from martwright.operators import joins
 from martwright.operators.joins import BROADCAST_ROW_LIMIT, lookup, skew_safe_left_join
 from tests.conftest import assert_same_rows
 
@@ -43,6 +44,23 @@ def test_hot_key_rows_spread_over_tasks(spark):
     assert len(tasks) > 1
 
 
+def test_only_the_largest_hot_keys_are_spread(spark, monkeypatch):
+    # Keys 1 to 3 are hot and only one of them is marked; null keys are many but never match.
+    rows = [(k, i) for k in (1, 2, 3) for i in range(40 * k)] + [(None, i) for i in range(200)] + [(4, 0), (5, 0)]
+    fact = spark.createDataFrame(rows, "k long, x long")
+    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux"), (3, "three"), (4, "four"), (None, "none")], "d long, name string")
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 1)
+    salted = skew_safe_left_join(fact, dim, "k", "d", hot_key_rows=10, salts=4)
+    assert_same_rows(salted.collect(), fact.join(dim, F.col("k") == F.col("d"), "left").collect())
+
+
+def test_marking_hot_keys_shuffles_neither_side(spark):
+    fact = spark.range(BROADCAST_ROW_LIMIT + 1).select(F.col("id").alias("f"), F.rand(1).alias("x"))
+    dim = spark.range(BROADCAST_ROW_LIMIT + 1).withColumnRenamed("id", "d")
+    plan = skew_safe_left_join(fact, dim, "f", "d")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 2
+
+
 def test_hot_keys_may_be_counted_elsewhere(spark):
     fact = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0)], "k long, x long")
     dim = spark.createDataFrame([(1, "one"), (2, "two")], "d long, name string")
