parts_mart_incremental: mark touched groups while their counts are written

Symptom: Merging a batch of offers shuffled many times what it read.
Evidence: Spark's event log over tables at 10 x sf0.1 showed that the report of the touched groups joined the stored counts with the batch's groups three times, each time shuffling the counts anew (164 MB in the last of three merges).
Fix: The counts are already sorted out by range when they are written; there each row is marked if the batch touches its group. The report reads the marked rows and needs no join. Stores written before work as they are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1398 -> 1149 s, shuffle 6.56 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 442 -> 235 MB; at 6 GB of input CPU 4451 -> 3208 s, shuffle 36.86 -> 16.75 GB, spill 0.20 -> 0.17 GB, read 7.40 -> 6.06 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 772 -> 1007 MB; with hot keys, at 1 GB of input CPU 1497 -> 1110 s, shuffle 6.67 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 442 -> 235 MB.

@@ -6,13 +6,16 @@ the group.  A merge reads and writes the ranges that the batch's groups fall int
 folder of its own version; the files of all other ranges stay where earlier versions
 put them.  Each version lists which version wrote each range.  As with the other
 incrementally kept marts, a version counts only once the merge log has it.
+
+A merge marks the rows of groups that its batch touches while it writes them.  The report
+rows of these groups then need no join of the whole state with the batch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.quantiles import COPIES, GROUP, VALUE
@@ -24,6 +27,7 @@ from martwright.sinks.versions import point_table_at
 from martwright.streaming.incremental import MartStore, already_merged
 
 INDEX = "version long, range int"
+TOUCHED = "__touched"
 
 
 @dataclass(frozen=True)
@@ -72,17 +76,26 @@ def merge_offers_batch(
     touched = [r["range"] for r in fresh.select(store.range_of(group).alias("range")).distinct().collect()]
     written = store.written(spark, current)
     folders = [f"{store.version_path(written[r], 'state')}/range={r}" for r in touched if r in written]
-    both = fresh.unionByName(spark.read.parquet(*folders)) if folders else fresh
-    state = both.groupBy(GROUP, VALUE).agg(F.sum(COPIES).alias(COPIES)).withColumn("range", store.range_of(group))
+    both = fresh.withColumn(TOUCHED, F.lit(True))
+    if folders:
+        kept = spark.read.schema(fresh.schema).parquet(*folders)
+        both = both.unionByName(kept.withColumn(TOUCHED, F.lit(False)))
+    state = (
+        both.groupBy(GROUP, VALUE)
+        .agg(F.sum(COPIES).alias(COPIES), F.max(TOUCHED).alias(TOUCHED))
+        .withColumn("range", store.range_of(group))
+        .repartition("range")
+        .withColumn(TOUCHED, F.max(TOUCHED).over(Window.partitionBy("range", group)))
+    )
     state_path = store.version_path(version, "state")
-    overwrite_parquet(state.repartition("range"), state_path, ["range"])
+    overwrite_parquet(state, state_path, ["range"])
 
-    groups = fresh.select(F.col(group).alias("__touched")).distinct()
-    counts = spark.read.schema(state.schema).parquet(state_path).drop("range")
-    report = parts_from_counts(counts.join(groups, F.col(group) == F.col("__touched"), "left_semi"))
+    counts = spark.read.schema(state.schema).parquet(state_path).where(TOUCHED).drop("range", TOUCHED)
+    report = parts_from_counts(counts)
     if current:
         old = spark.read.parquet(store.version_path(current, "report"))
-        report = old.join(groups, F.struct(*PARTS_GROUP) == F.col("__touched"), "left_anti").unionByName(report)
+        groups = fresh.where(F.col(f"{GROUP}.m") == "offer").select(F.col(group).alias("__g"))
+        report = old.join(groups, F.struct(*PARTS_GROUP) == F.col("__g"), "left_anti").unionByName(report)
     names = LAYOUTS["parts"][0]
     overwrite_parquet(sort_nulls_first(report.select(*names), SORT_KEYS["parts"]), store.version_path(version, "report"))
     written |= dict.fromkeys(touched, version)

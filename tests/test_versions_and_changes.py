@@ -13,6 +13,7 @@ from martwright.plans.audits import late_line_audit
 from martwright.plans.changes import changed_rows, content_of, mart_freshness, refresh_with_contents, all_columns
 from martwright.plans.refresh import Target, refresh_marts
 from martwright.plans.trends import order_month_trend
+from martwright.sinks.files import overwrite_parquet
 from martwright.sinks.versions import is_complete, location, point_table_at, turn_back, write_version
 from martwright.sources import read_sources
 from martwright.streaming.ranges import RangedStore, merge_offers_batch
@@ -111,6 +112,22 @@ def test_merges_leave_untouched_ranges_alone(spark, scratch, data_dir):
     assert merge_offers_batch(spark, store, "none", one.limit(0), *fixed).count() == again.count()
 
 
+def test_a_merge_computes_anew_only_the_groups_of_its_batch(spark, scratch, data_dir):
+    tables = read_sources(spark, f"{data_dir}/odd", ["partsupp", "part", "supplier", "nation"])
+    fixed = [tables[name] for name in ("part", "supplier", "nation")]
+    store = RangedStore(f"{scratch}/store", f"db_{uuid.uuid4().hex[:8]}", "parts", ranges=2)
+    late = tables["partsupp"].where("ps_suppkey = 1").limit(3)
+    merge_offers_batch(spark, store, "rest", tables["partsupp"].exceptAll(late), *fixed)
+    # A store from before rows were marked holds only the counts.
+    state = store.version_path(1, "state")
+    overwrite_parquet(spark.read.parquet(state).drop("__touched"), state, ["range"])
+    merged = merge_offers_batch(spark, store, "late", late, *fixed)
+    marked = spark.read.parquet(store.version_path(2, "state")).where("__touched").select("__group.g.*").distinct()
+    groups = marts.offer_bridge(late, *fixed).select(*marts.PARTS_GROUP).distinct()
+    assert rows_of(marked) == rows_of(groups) and 0 < marked.count() < merged.count()
+    assert_same_rows(merged.collect(), marts.parts_mart(tables["partsupp"], *fixed).collect())
+
+
 def test_lines_are_late_only_after_strictly_earlier_arrivals(spark):
     day = 86_400
     lines = [(1, 1, "2020-02-01"), (1, 2, "2020-01-31"), (1, 3, "2020-01-30 10:00:00"), (1, 4, "n/a"), (1, 5, "2020-03-01"), (1, 1, "2020-02-01")]
